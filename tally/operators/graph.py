@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import work_root
+
 
 def connected_components(
     vertices: DataFrame, edges: DataFrame, max_rounds: int = 64
@@ -23,6 +25,7 @@ def connected_components(
     ``vertices`` has a column ``v``; ``edges`` has ``a`` and ``b`` (either
     direction). Vertices without edges form components of size 1.
     """
+    work_root(edges.sparkSession)
     both = (
         edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import work_root
+
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order``.
@@ -22,6 +24,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
     position-tagged frame is checkpointed so that the offsets and the rows come
     from the same partitioning even if a task is re-run.
     """
+    work_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .select(

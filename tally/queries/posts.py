@@ -179,3 +179,29 @@ def hashtag_sentiment_kv_export(spark: SparkSession, base_dir: str) -> DataFrame
     lines = result.select("hashtag", KV.kv_line(F.col("hashtag"), KV.java_double_text(F.col("sentiment"))).alias("line"))
     KV.write_lines(lines, out, order=["hashtag"])
     return KV.read_lines(spark, out)
+
+
+# ------------------------------------------------------------- models, trends
+
+
+def post_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A classifier trained on lexicon-labelled lines scoring every post line."""
+    from tally.plans.models import sentiment_classifier
+
+    posts = _posts(spark, base_dir, "post_id", "ingested_at", "text")
+    scored, _ = sentiment_classifier(posts, _lexicon(spark, base_dir))
+    return scored
+
+
+def hashtag_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags clustered by the words of the lines that carry them."""
+    from tally.plans.models import hashtag_topic_clusters as clusters
+
+    return clusters(_posts(spark, base_dir))
+
+
+def hashtag_trend_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtag hours whose counts burst far above the previous day's level."""
+    from tally.plans.models import hashtag_trend_bursts as bursts
+
+    return bursts(_posts(spark, base_dir, "posted_at", "text"))
