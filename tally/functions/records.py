@@ -37,7 +37,10 @@ def split_fields(line: Column | str, sep: str) -> Column:
     empty fields dropped. An empty line, or one of only separators, gives ``[]``."""
     line = _col(line)
     esc = "\\" + sep if sep in r"\^$.|?*+()[]{}" else sep
-    stripped = F.regexp_replace(line, f"(?:{esc})+\\z", "")
+    # Most lines do not end with the separator; only those need the regex.
+    stripped = F.when(
+        F.endswith(line, F.lit(sep)), F.regexp_replace(line, f"(?:{esc})+\\z", "")
+    ).otherwise(line)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, esc, -1)
     )
@@ -54,17 +57,18 @@ def field(arr: Column, n: int) -> Column:
     return F.try_element_at(arr, F.lit(n))
 
 
-def listen_fields(line: Column | str) -> Column:
-    """``struct(user_id INT, track_id INT, valid BOOLEAN, skipped STRING)``.
+def listen_fields(fields: Column | str) -> Column:
+    """``struct(user_id INT, track_id INT, valid BOOLEAN, skipped STRING)`` from
+    the split fields of a listen line (see :func:`split_fields`).
 
     Valid lines have exactly five fields, the first two strict integers. Ids are
-    null when the line is not valid.
+    null when the line is not valid. Pass a column reference so the split is
+    computed once.
     """
-    f = split_fields(line, "|")
+    f = _col(fields)
     user = strict_int(field(f, 1))
     track = strict_int(field(f, 2))
-    valid = (F.size(f) == 5) & user.isNotNull() & track.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
+    valid = F.coalesce((F.size(f) == 5) & user.isNotNull() & track.isNotNull(), F.lit(False))
     return F.struct(
         F.when(valid, user).alias("user_id"),
         F.when(valid, track).alias("track_id"),
@@ -82,18 +86,27 @@ def _to_temperature(text: Column) -> Column:
     return F.when(~F.isnan(v) & (v != F.lit(MISSING_TEMPERATURE).cast("float")), v)
 
 
-def weather_fields(line: Column | str) -> Column:
-    """Parse a fixed-width weather line.
+def weather_texts(line: Column | str) -> Column:
+    """``struct(line, max_txt, min_txt)``: the trimmed temperature slices."""
+    line = _col(line)
+    return F.struct(
+        line.alias("line"),
+        _temperature_text(line, 40).alias("max_txt"),
+        _temperature_text(line, 48).alias("min_txt"),
+    )
+
+
+def weather_fields(texts: Column | str) -> Column:
+    """Parse a fixed-width weather line from its :func:`weather_texts` struct.
 
     Returns ``struct(status, station, day, t_max, t_min)`` where status is
     ``'empty'``, ``'short'``, ``'not_number'`` or ``'ok'``. Temperatures of 9999
     or NaN are null.
     """
-    line = _col(line)
-    max_txt = _temperature_text(line, 40)
-    min_txt = _temperature_text(line, 48)
-    max_num = max_txt.try_cast("float")
-    min_num = min_txt.try_cast("float")
+    t = _col(texts)
+    line = t["line"]
+    max_num = t["max_txt"].try_cast("float")
+    min_num = t["min_txt"].try_cast("float")
     status = (
         F.when(line == "", F.lit("empty"))
         .when(F.length(line) < WEATHER_MIN_LENGTH, F.lit("short"))
@@ -105,18 +118,16 @@ def weather_fields(line: Column | str) -> Column:
         status.alias("status"),
         F.when(ok, F.substring(line, 1, 5)).alias("station"),
         F.when(ok, F.substring(line, 7, 8)).alias("day"),
-        F.when(ok, _to_temperature(max_txt)).alias("t_max"),
-        F.when(ok, _to_temperature(min_txt)).alias("t_min"),
+        F.when(ok, _to_temperature(t["max_txt"])).alias("t_max"),
+        F.when(ok, _to_temperature(t["min_txt"])).alias("t_min"),
     )
 
 
-def sales_fields(line: Column | str) -> Column:
-    """Plain comma split, no quoting or trimming, trailing empty fields dropped.
-
-    Returns ``struct(fields INT, country STRING)``; country is field 8 when at
-    least eight fields remain, else null.
-    """
-    f = split_fields(line, ",")
+def sales_fields(fields: Column | str) -> Column:
+    """``struct(fields INT, country STRING)`` from the split fields of a sales
+    line (plain comma split, trailing empty fields dropped); country is field 8
+    when at least eight fields remain, else null."""
+    f = _col(fields)
     n = F.size(f)
     return F.struct(n.alias("fields"), F.when(n >= 8, field(f, 8)).alias("country"))
 
@@ -134,14 +145,14 @@ def csv_fields(line: Column | str) -> Column:
     )
 
 
-def count_fields(line: Column | str) -> Column:
-    """Parse a stored ``key<TAB>count`` line.
+def count_fields(fields: Column | str) -> Column:
+    """Parse a stored ``key<TAB>count`` line from its split fields.
 
     Returns ``struct(fields INT, key STRING, cnt BIGINT, valid BOOLEAN)``: key is
     field 1 and cnt field 2 read as a strict 32-bit integer (null, and valid
     false, otherwise).
     """
-    f = split_fields(line, "\t")
+    f = _col(fields)
     n = F.size(f)
     cnt = strict_int(field(f, 2)).cast("long")
     return F.struct(

@@ -16,30 +16,43 @@ HOT = "Hot Day"
 COLD = "Cold Day"
 
 
+def _keep_parsed(staged: DataFrame, parsed, cond: str) -> DataFrame:
+    """Rows of ``staged`` whose parsed struct satisfies field ``cond``, expanded.
+
+    Written as a generator over a one-element array rather than a filter, so the
+    optimiser cannot push the condition below the staged projection and parse
+    every line twice.
+    """
+    others = [c for c in staged.columns if not c.startswith("_")]
+    return staged.select(*others, F.inline(F.filter(F.array(parsed), lambda s: s[cond])))
+
+
 def parse_listens(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Add ``user_id``, ``track_id`` (null unless valid), ``valid`` and ``skipped``."""
-    parsed = df.select(*keep, R.listen_fields(line_col).alias("_l"))
+    staged = df.select(*keep, R.split_fields(line_col, "|").alias("_f"))
+    parsed = staged.select(*[c for c in staged.columns if c != "_f"], R.listen_fields("_f").alias("_l"))
     return parsed.select(*[c for c in parsed.columns if c != "_l"], "_l.*")
 
 
 def valid_listens(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """``(…keep, user_id, track_id, skipped)`` for valid listen lines only."""
-    return parse_listens(df, line_col, keep).where("valid").drop("valid")
+    staged = df.select(*keep, R.split_fields(line_col, "|").alias("_f"))
+    return _keep_parsed(staged, R.listen_fields("_f"), "valid").drop("valid")
 
 
 def parse_weather(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Add ``status``, ``station``, ``day``, ``t_max``, ``t_min``."""
-    parsed = df.select(*keep, line_col, R.weather_fields(line_col).alias("_w"))
+    staged = df.select(*keep, line_col, R.weather_texts(line_col).alias("_t"))
+    parsed = staged.select(*[c for c in staged.columns if c != "_t"], R.weather_fields("_t").alias("_w"))
     return parsed.select(*[c for c in parsed.columns if c != "_w"], "_w.*")
 
 
 def weather_readings(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Well-formed readings ``(…keep, station, day, t_max, t_min)``; missing values null."""
-    return (
-        parse_weather(df, line_col, keep)
-        .where(F.col("status") == "ok")
-        .select(*keep, "station", "day", "t_max", "t_min")
-    )
+    staged = df.select(*keep, R.weather_texts(line_col).alias("_t"))
+    parsed = R.weather_fields("_t")
+    ok = F.struct(*[parsed[c].alias(c) for c in ("station", "day", "t_max", "t_min")], (parsed["status"] == "ok").alias("_ok"))
+    return _keep_parsed(staged, ok, "_ok").drop("_ok")
 
 
 def weather_malformed(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +88,16 @@ def most_extreme_per_day(events: DataFrame) -> DataFrame:
 
 def parse_sales(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Add ``fields`` (after trailing empty fields are dropped) and ``country``."""
-    parsed = df.select(*keep, line_col, R.sales_fields(line_col).alias("_s"))
+    staged = df.select(*keep, line_col, R.split_fields(line_col, ",").alias("_f"))
+    parsed = staged.select(*[c for c in staged.columns if c != "_f"], R.sales_fields("_f").alias("_s"))
     return parsed.select(*[c for c in parsed.columns if c != "_s"], "_s.*")
 
 
 def sales_countries(df: DataFrame, line_col: str = "line") -> DataFrame:
     """``(country)`` for every sales line with at least eight fields."""
-    return parse_sales(df, line_col).where(F.col("fields") >= 8).select("country")
+    staged = df.select(R.split_fields(line_col, ",").alias("_f"))
+    parsed = R.sales_fields("_f")
+    return _keep_parsed(staged, F.struct(parsed["country"].alias("country"), (parsed["fields"] >= 8).alias("_ok")), "_ok").select("country")
 
 
 def csv_sales(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -99,10 +115,20 @@ def csv_sales(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_counts(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Add ``fields``, ``key``, ``cnt`` and ``valid`` of stored count lines."""
-    parsed = df.select(*keep, line_col, R.count_fields(line_col).alias("_c"))
+    staged = df.select(*keep, line_col, R.split_fields(line_col, "\t").alias("_f"))
+    parsed = staged.select(*[c for c in staged.columns if c != "_f"], R.count_fields("_f").alias("_c"))
     return parsed.select(*[c for c in parsed.columns if c != "_c"], "_c.*")
 
 
+def valid_counts(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(line, key, cnt)`` of count lines a ranking can use."""
+    staged = df.select(line_col, R.split_fields(line_col, "\t").alias("_f"))
+    parsed = R.count_fields("_f")
+    return _keep_parsed(
+        staged, F.struct(parsed["key"].alias("key"), parsed["cnt"].alias("cnt"), parsed["valid"].alias("_ok")), "_ok"
+    ).drop("_ok")
+
+
 def count_rejects(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Count lines a ranking cannot use: ``reason`` 'short' or 'bad_count'."""
     parsed = parse_counts(df, line_col, keep)

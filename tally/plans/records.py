@@ -172,5 +172,5 @@ def count_file_rejects(lines: DataFrame) -> DataFrame:
 def top_ten_hashtags(lines: DataFrame, k: int = 10) -> DataFrame:
     """``(hashtag, cnt, line)``: one stored line for each of the ``k`` largest
     distinct counts, the greatest key winning ties."""
-    valid = R.parse_counts(lines).where("valid").select(F.col("key").alias("hashtag"), "cnt", "line")
+    valid = R.valid_counts(lines).select(F.col("key").alias("hashtag"), "cnt", "line")
     return top_distinct_scores(valid, "hashtag", "cnt", k).select("hashtag", "cnt", "line")

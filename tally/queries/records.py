@@ -10,23 +10,23 @@ from tally.operators.ordering import with_row_number
 from tally.plans import records as P
 from tally.session import new_work_dir
 from tally.sources import kv_text as KV
-from tally.sources.tables import COUNT_LINES, LISTEN_LOG, SALES_CSV, WEATHER_LINES, read_table
+from tally.sources.tables import COUNT_LINES, LISTEN_LOG, SALES_CSV, WEATHER_LINES, read_table, spread
 
 
 def _log(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, LISTEN_LOG, *(cols or ("line",)))
+    return spread(read_table(spark, base_dir, LISTEN_LOG, *(cols or ("line",))))
 
 
 def _weather(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, WEATHER_LINES, *(cols or ("line",)))
+    return spread(read_table(spark, base_dir, WEATHER_LINES, *(cols or ("line",))))
 
 
 def _sales(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, SALES_CSV, *(cols or ("line",)))
+    return spread(read_table(spark, base_dir, SALES_CSV, *(cols or ("line",))))
 
 
 def _counts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, COUNT_LINES, *(cols or ("line",)))
+    return spread(read_table(spark, base_dir, COUNT_LINES, *(cols or ("line",))))
 
 
 # ----------------------------------------------------------------- listens

@@ -14,11 +14,11 @@ from tally.plans import words as W
 from tally.session import new_work_dir
 from tally.sources import kv_text as KV
 from tally.sources import side_files as SF
-from tally.sources.tables import SKIP_PATTERNS, TEXT_LINES, read_table
+from tally.sources.tables import SKIP_PATTERNS, TEXT_LINES, read_table, spread
 
 
 def _lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, TEXT_LINES, *(cols or ("line",)))
+    return spread(read_table(spark, base_dir, TEXT_LINES, *(cols or ("line",))))
 
 
 def _patterns(spark: SparkSession, base_dir: str) -> list[str]:
