@@ -114,7 +114,12 @@ def run_with_restarts(
     for n in stop_after:
         q = start(False)
         deadline = time.time() + timeout_s
-        while q.isActive and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < n:
+        while q.isActive:
+            progress = q.recentProgress
+            if len([p for p in progress if p["numInputRows"] > 0]) >= n:
+                break
+            if progress and progress[-1]["numInputRows"] == 0:
+                break  # caught up with the source before n batches
             if time.time() > deadline:
                 q.stop()
                 raise TimeoutError("streaming query made no progress")
