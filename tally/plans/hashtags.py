@@ -166,7 +166,7 @@ def scored_lines(
 ) -> DataFrame:
     """``(…keep, line_no, line, diff, n_tokens)`` for every line of every post."""
     lines = post_lines(_text(posts, col, lowercase), col, keep)
-    return score_records(lines, "line", lexicon, key_cols=[*keep, "line_no"])
+    return score_records(lines, "line", lexicon)
 
 
 def post_sentiment_scores(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:
@@ -187,7 +187,7 @@ def hashtag_sentiment(
     ``lowercase`` lower-cases the posts (not the word lists) first, so tags merge
     across case. ``by_day`` names a timestamp column whose UTC day becomes a key.
     """
-    keep = ["post_id", "ingested_at"] + ([by_day] if by_day else [])
+    keep = [by_day] if by_day else []
     recs = scored_lines(posts, lexicon, col, keep=keep, lowercase=lowercase).withColumn(
         "tags", S.distinct_line_tags("line")
     )
@@ -200,7 +200,7 @@ def hashtag_sentiment(
 def hashtag_sentiment_latest(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:
     """Sentiment over the current version of each post."""
     current = S.latest_versions(posts.select("post_id", "ingested_at", col))
-    return hashtag_sentiment(current, lexicon, col)
+    return hashtag_sentiment(current.select(col), lexicon, col)
 
 
 def hashtag_sentiment_carry(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:

@@ -138,19 +138,19 @@ def post_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hashtag, summed lexicon diff over summed tokens of its lines."""
-    posts = _posts(spark, base_dir, "post_id", "ingested_at", "text")
+    posts = _posts(spark, base_dir, "text")
     return H.hashtag_sentiment(posts, _lexicon(spark, base_dir))
 
 
 def hashtag_sentiment_lower(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag sentiment of lower-cased posts (word lists unchanged)."""
-    posts = _posts(spark, base_dir, "post_id", "ingested_at", "text")
+    posts = _posts(spark, base_dir, "text")
     return H.hashtag_sentiment(posts, _lexicon(spark, base_dir), lowercase=True)
 
 
 def hashtag_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag sentiment per UTC posting day, with the records credited."""
-    posts = _posts(spark, base_dir, "post_id", "ingested_at", "posted_at", "text")
+    posts = _posts(spark, base_dir, "posted_at", "text")
     return H.hashtag_sentiment(posts, _lexicon(spark, base_dir), by_day="posted_at")
 
 
