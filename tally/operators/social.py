@@ -103,7 +103,12 @@ def carried_tag_sums(
         tags_col,
         *[F.sum(m).over(in_chunk).alias(f"_s_{m}") for m in measures],
     )
-    chunk_totals = recs.groupBy(group, "_chunk").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
+    # A chunk's total is the in-chunk suffix sum at its earliest record; taking it
+    # from the windowed rows reuses their partitioning instead of re-reading input.
+    earliest = F.min_by(F.struct(*[f"_s_{m}" for m in measures]), F.col("_ok"))
+    chunk_totals = suffix.groupBy(group, "_chunk").agg(earliest.alias("_e")).select(
+        group, "_chunk", *[F.col(f"_e._s_{m}").alias(f"_t_{m}") for m in measures]
+    )
     later = Window.partitionBy(group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     after = chunk_totals.select(
         group,
