@@ -28,7 +28,7 @@ def sentiment_classifier(
     posts: DataFrame,
     lexicon: DataFrame,
     holdout: float = 0.2,
-    features: int = 1 << 18,
+    features: int = 1 << 16,
     max_iter: int = 30,
     seed: int = 7,
 ) -> tuple[DataFrame, dict]:
@@ -52,7 +52,10 @@ def sentiment_classifier(
         T.space_tokens(F.lower("line")).alias("tokens"),
         (F.pmod(F.xxhash64(F.lit(seed), "post_id"), F.lit(1000)) < F.lit(int(holdout * 1000))).alias("held_out"),
     )
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features).transform(data)
+    # Featurised once to the checkpoint folder: the IDF fit, every optimiser pass,
+    # scoring and evaluation all read this frame instead of re-tokenising posts.
+    work_root(posts.sparkSession)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features).transform(data).checkpoint()
     labelled = tf.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("held_out"))
     idf = IDF(inputCol="tf", outputCol="features").fit(train)
@@ -91,9 +94,15 @@ def hashtag_topic_clusters(
     words = F.filter("toks", lambda w: (w != "") & ~T.is_hashtag(w))
     pairs = tagged.select(F.explode("tags").alias("hashtag"), words.alias("w"))
     support = pairs.groupBy("hashtag").agg(F.count(F.lit(1)).alias("lines"))
-    occ = pairs.select("hashtag", F.explode("w").alias("word"))
-    cells = occ.groupBy("hashtag", F.pmod(F.xxhash64("word"), F.lit(dims)).cast("int").alias("b")).agg(
-        F.count(F.lit(1)).cast("double").alias("n")
+    # Word counts per tag, combined before any shuffle; profiles and cluster
+    # terms are both built from this table rather than from raw occurrences.
+    tag_words = (
+        pairs.select("hashtag", F.explode("w").alias("word"))
+        .groupBy("hashtag", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    cells = tag_words.groupBy("hashtag", F.pmod(F.xxhash64("word"), F.lit(dims)).cast("int").alias("b")).agg(
+        F.sum("n").cast("double").alias("n")
     )
     # At most ``dims`` entries per hashtag: a bounded per-group list.
     profile = cells.groupBy("hashtag").agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("m"))
@@ -111,7 +120,7 @@ def hashtag_topic_clusters(
                               F.lit(None).cast("array<string>").alias("cluster_terms"))
     model = KMeans(k=min(k, n_tags), seed=seed, featuresCol="features", predictionCol="cluster").fit(vecs)
     assigned = model.transform(vecs).select("hashtag", F.col("cluster").cast("int"))
-    term_counts = occ.join(assigned, "hashtag").groupBy("cluster", "word").agg(F.count(F.lit(1)).alias("n"))
+    term_counts = tag_words.join(assigned, "hashtag").groupBy("cluster", "word").agg(F.sum("n").alias("n"))
     terms = (
         top_k_per_group(term_counts, ["cluster"], [F.desc("n"), F.asc("word")], top_terms)
         .groupBy("cluster")
