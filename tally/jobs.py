@@ -143,9 +143,21 @@ def run_extreme_days(
     return {"malformed_lines": int(counter.get.get("malformed_lines", 0))}
 
 
-def run_sales_per_country(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> dict:
-    """Count sales records per raw country field. Returns ``{"malformed_lines": n}``."""
-    parsed = R.parse_sales(KV.read_lines(spark, input_path))
+def run_sales_per_country(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    overwrite: bool = False,
+) -> dict:
+    """Count sales records per raw country field. Returns ``{"malformed_lines": n}``;
+    lines under eight fields go to ``quarantine_path`` when given."""
+    lines = KV.read_lines(spark, input_path)
+    if quarantine_path:
+        R.parse_sales(lines).where(F.col("fields") < 8).select("line", "fields").write.mode(
+            _mode(overwrite)
+        ).parquet(quarantine_path)
+    parsed = R.parse_sales(lines)
     counter = Observation("sales")
     parsed = parsed.observe(counter, F.count_if(F.col("fields") < 8).alias("malformed_lines"))
     counts = parsed.where(F.col("fields") >= 8).groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))

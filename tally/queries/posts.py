@@ -13,9 +13,6 @@ from tally.sources import kv_text as KV
 from tally.sources import side_files as SF
 from tally.sources.tables import LEXICON_LINES, POSTS, read_table, spread
 
-POST_COLUMNS = ("post_id", "author_id", "thread_id", "posted_at", "ingested_at", "lang", "source", "text")
-
-
 def _posts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return spread(read_table(spark, base_dir, POSTS, *(cols or ("text",))))
 

@@ -35,6 +35,11 @@ def word_count_skip(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.word_count(_lines(spark, base_dir), skip_patterns=_patterns(spark, base_dir))
 
 
+def word_count_lower(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word count after lower-casing each line, with no skip patterns."""
+    return W.word_count(_lines(spark, base_dir), case_sensitive=False)
+
+
 def word_count_lower_skip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word count after lower-casing and skip-pattern deletion."""
     return W.word_count(_lines(spark, base_dir), case_sensitive=False, skip_patterns=_patterns(spark, base_dir))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tally.functions import text as T
 from tally.queries import posts, records, text

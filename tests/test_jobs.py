@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally import jobs
-from tally.queries import posts, records, text
+from tally.queries import records, text
 from tally.sources.tables import read_table
 
 
