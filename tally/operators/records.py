@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import records as R
@@ -16,6 +16,22 @@ HOT = "Hot Day"
 COLD = "Cold Day"
 
 
+def valid_records(df: DataFrame, predicate: Column, on_malformed: str = "drop", what: str = "record") -> DataFrame:
+    """Rows satisfying ``predicate``.
+
+    ``on_malformed="drop"`` skips the others; ``"fail"`` stops the job with an
+    error naming the first bad row found (``raise_error`` inside the filter, so
+    the check runs in the same pass as the job).
+    """
+    if on_malformed == "drop":
+        return df.where(predicate)
+    if on_malformed != "fail":
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    ok = F.coalesce(predicate, F.lit(False))
+    check = F.when(~ok, F.raise_error(F.lit(f"malformed {what}"))).cast("boolean")
+    return df.where(F.coalesce(check, ok))
+
+
 def _keep_parsed(staged: DataFrame, parsed, cond: str) -> DataFrame:
     """Rows of ``staged`` whose parsed struct satisfies field ``cond``, expanded.
 
@@ -47,8 +63,22 @@ def parse_weather(df: DataFrame, line_col: str = "line", keep: Sequence[str] = (
     return parsed.select(*[c for c in parsed.columns if c != "_w"], "_w.*")
 
 
-def weather_readings(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Well-formed readings ``(…keep, station, day, t_max, t_min)``; missing values null."""
+def weather_readings(
+    df: DataFrame, line_col: str = "line", keep: Sequence[str] = (), on_malformed: str = "drop"
+) -> DataFrame:
+    """Well-formed readings ``(…keep, station, day, t_max, t_min)``; missing values null.
+
+    Empty lines are skipped; ``on_malformed="fail"`` stops at the first short or
+    non-numeric line instead of skipping it.
+    """
+    if on_malformed == "fail":
+        parsed = valid_records(
+            parse_weather(df, line_col, keep).where(F.col("status") != "empty"),
+            F.col("status") == "ok",
+            "fail",
+            "weather line",
+        )
+        return parsed.select(*keep, "station", "day", "t_max", "t_min")
     staged = df.select(*keep, R.weather_texts(line_col).alias("_t"))
     parsed = R.weather_fields("_t")
     ok = F.struct(*[parsed[c].alias(c) for c in ("station", "day", "t_max", "t_min")], (parsed["status"] == "ok").alias("_ok"))
@@ -93,8 +123,14 @@ def parse_sales(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ())
     return parsed.select(*[c for c in parsed.columns if c != "_s"], "_s.*")
 
 
-def sales_countries(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(country)`` for every sales line with at least eight fields."""
+def sales_countries(df: DataFrame, line_col: str = "line", on_malformed: str = "drop") -> DataFrame:
+    """``(country)`` for every sales line with at least eight fields.
+
+    ``on_malformed="fail"`` stops at the first shorter line instead of skipping it.
+    """
+    if on_malformed == "fail":
+        parsed = parse_sales(df, line_col)
+        return valid_records(parsed, F.col("fields") >= 8, "fail", "sales line").select("country")
     staged = df.select(R.split_fields(line_col, ",").alias("_f"))
     parsed = R.sales_fields("_f")
     return _keep_parsed(staged, F.struct(parsed["country"].alias("country"), (parsed["fields"] >= 8).alias("_ok")), "_ok").select("country")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tally.functions import text as T
 from tally.operators import social as S
 from tally.operators import text as X
+from tally.operators.aggregates import count_by, ratio_by
 from tally.operators.graph import connected_components
 from tally.operators.lexicon import score_records
 from tally.operators.ordering import top_distinct_scores, top_k, top_k_per_group
@@ -44,11 +45,7 @@ def _text(posts: DataFrame, col: str, lowercase: bool) -> DataFrame:
 
 def hashtag_count(posts: DataFrame, col: str = "text", lowercase: bool = False) -> DataFrame:
     """``(hashtag, cnt)``: every occurrence counted, repeats within a post too."""
-    return (
-        S.hashtags(_text(posts, col, lowercase), col)
-        .groupBy("hashtag")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    return count_by(S.hashtags(_text(posts, col, lowercase), col), ["hashtag"])
 
 
 def hashtag_count_latest(posts: DataFrame, col: str = "text") -> DataFrame:
@@ -224,9 +221,7 @@ def hashtag_sentiment_carry(posts: DataFrame, lexicon: DataFrame, col: str = "te
         order=["posted_at", "post_id", "ingested_at", "line_no"],
         chunk=chunk,
     )
-    return credited.groupBy("hashtag").agg(
-        F.try_divide(F.sum("diff").cast("double"), F.sum("n_tokens").cast("double")).alias("sentiment")
-    )
+    return ratio_by(credited, ["hashtag"], "diff", "n_tokens", "sentiment")
 
 
 def author_sentiment(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators import records as R
+from tally.operators.aggregates import count_by, distinct_count_by
 from tally.operators.ordering import top_distinct_scores, top_k
 from tally.plans.hashtags import utc_day
 
@@ -40,7 +41,7 @@ def unique_listeners(log: DataFrame, unskipped_only: bool = False) -> DataFrame:
     plays = R.valid_listens(log)
     if unskipped_only:
         plays = plays.where(F.col("skipped") == "0")
-    return plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    return distinct_count_by(plays, ["track_id"], "user_id", "listeners")
 
 
 def approx_unique_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -97,12 +98,14 @@ def weather_malformed_lines(lines: DataFrame) -> DataFrame:
     return R.weather_malformed(lines, keep=["source_file", "line_no"])
 
 
-def extreme_days(lines: DataFrame, hot: float = 35.0, cold: float = 10.0, one_per_day: bool = False) -> DataFrame:
+def extreme_days(
+    lines: DataFrame, hot: float = 35.0, cold: float = 10.0, one_per_day: bool = False, on_malformed: str = "drop"
+) -> DataFrame:
     """``(kind, day, temp)``: hot and cold day events of every reading.
 
     With ``one_per_day`` only the most extreme value per (kind, day) remains.
     """
-    events = R.threshold_events(R.weather_readings(lines), hot=hot, cold=cold)
+    events = R.threshold_events(R.weather_readings(lines, on_malformed=on_malformed), hot=hot, cold=cold)
     return R.most_extreme_per_day(events) if one_per_day else events
 
 
@@ -120,9 +123,9 @@ def station_temperature_extremes(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- sales
 
 
-def sales_per_country(lines: DataFrame) -> DataFrame:
+def sales_per_country(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """``(country, cnt)``: records per raw country field (header lines included)."""
-    return R.sales_countries(lines).groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))
+    return count_by(R.sales_countries(lines, on_malformed=on_malformed), ["country"])
 
 
 def sales_malformed_lines(lines: DataFrame) -> DataFrame:

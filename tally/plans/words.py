@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import text as T
 from tally.operators import text as X
+from tally.operators.aggregates import count_by
 from tally.operators.ordering import top_k
 
 
@@ -38,7 +39,7 @@ def word_count(
     """``(word, cnt)``: occurrences of every word, after optional lower-casing and
     then skip-pattern deletion."""
     prepared = prepare_lines(lines, col, not case_sensitive, skip_patterns)
-    return X.words(prepared, col).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return count_by(X.words(prepared, col), ["word"])
 
 
 def word_count_with_total(
@@ -87,7 +88,7 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
 def bigram_count(lines: DataFrame, col: str = "line", lowercase: bool = False) -> DataFrame:
     """``(w1, w2, cnt)``: adjacent space-token pairs within each line."""
     prepared = X.lowercase(lines, col) if lowercase else lines
-    return X.bigrams(prepared, col).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("cnt"))
+    return count_by(X.bigrams(prepared, col), ["w1", "w2"])
 
 
 def adjacent_pairs(lines: DataFrame, col: str = "line", keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:

@@ -247,3 +247,25 @@ def test_track_ids_sort_numerically(spark, tmp_path):
     out = str(tmp_path / "one")
     KV.write_lines(lines, out, order=["track_id"], single_file=True)
     assert [r["value"] for r in spark.read.text(out).collect()] == ["9\t2", "10\t1", "100\t3"]
+
+
+def test_fail_mode_stops_on_malformed_lines(lines_df):
+    bad = lines_df(["d,p,1,v,n,c,s,Peru", "a,b"])
+    assert P.sales_per_country(bad).count() == 1
+    with pytest.raises(Exception, match="malformed sales line"):
+        P.sales_per_country(bad, on_malformed="fail").collect()
+    weather = lines_df([WEATHER[0], "", WEATHER[7]])
+    assert P.extreme_days(weather).count() == 1
+    with pytest.raises(Exception, match="malformed weather line"):
+        P.extreme_days(weather, on_malformed="fail").collect()
+    assert P.extreme_days(lines_df([WEATHER[0], ""]), on_malformed="fail").count() == 1
+
+
+def test_numbered_lines_of_files(spark, tmp_path):
+    from tally.sources.kv_text import read_lines_numbered
+
+    # Made-up files with every kind of line ending.
+    (tmp_path / "a.txt").write_bytes(b"x y\r\nz\rw\n\nlast\n")
+    (tmp_path / "b.txt").write_bytes(b"only")
+    got = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in read_lines_numbered(spark, str(tmp_path)).collect())
+    assert got == [("a.txt", 1, "x y"), ("a.txt", 2, "z"), ("a.txt", 3, "w"), ("a.txt", 4, ""), ("a.txt", 5, "last"), ("b.txt", 1, "only")]
