@@ -8,7 +8,7 @@ of posts carrying it), and training uses Spark ML's distributed optimisers.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,7 +19,7 @@ from tally.functions import text as T
 from tally.operators import social as S
 from tally.operators.ordering import top_k_per_group
 from tally.plans import hashtags as H
-from tally.session import work_root
+from tally.session import new_work_dir, work_root
 
 US_PER_HOUR = 3_600_000_000
 
@@ -59,7 +59,13 @@ def sentiment_classifier(
     labelled = tf.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("held_out"))
     idf = IDF(inputCol="tf", outputCol="features").fit(train)
-    model = LogisticRegression(maxIter=max_iter, regParam=0.001, featuresCol="features").fit(idf.transform(train))
+    fitted = LogisticRegression(maxIter=max_iter, regParam=0.001, featuresCol="features").fit(idf.transform(train))
+    iterations = fitted.summary.totalIterations
+    # The model is stored with the job's output and scoring uses the stored copy,
+    # which carries no training summary (and so no reference to the session).
+    model_dir = new_work_dir(posts.sparkSession, "sentiment_model")
+    fitted.write().save(model_dir)
+    model = LogisticRegressionModel.load(model_dir)
     scored = model.transform(idf.transform(tf))
     out = scored.select(
         "post_id",
@@ -72,7 +78,7 @@ def sentiment_classifier(
     )
     test = out.where(F.col("held_out") & F.col("label").isNotNull())
     acc = test.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"), F.count(F.lit(1)).alias("n")).first()
-    metrics = {"heldout_accuracy": acc["a"], "heldout_lines": acc["n"], "iterations": model.summary.totalIterations}
+    metrics = {"heldout_accuracy": acc["a"], "heldout_lines": acc["n"], "iterations": iterations, "model_path": model_dir}
     return out.drop("held_out"), metrics
 
 
