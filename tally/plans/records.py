@@ -44,12 +44,19 @@ def unique_listeners(log: DataFrame, unskipped_only: bool = False) -> DataFrame:
     return distinct_count_by(plays, ["track_id"], "user_id", "listeners")
 
 
-def approx_unique_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(track_id, listeners)`` estimated with one HyperLogLog++ sketch per track."""
+def approx_unique_listeners(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(track_id, listeners)`` estimated with one HLL sketch per track.
+
+    The sketch (Apache DataSketches HLL, ``2**lg_k`` buckets, about
+    ``1.04 / sqrt(2**lg_k)`` relative error) stays a short exact list while a
+    track has few listeners and never grows past its fixed size, so memory per
+    track is bounded however many plays it has; partial sketches merge across
+    tasks.
+    """
     return (
         R.valid_listens(log)
         .groupBy("track_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("listeners"))
     )
 
 

@@ -103,13 +103,14 @@ def scrubbed_lines(
     return prepare_lines(lines, col, lowercase, patterns)
 
 
-def vocabulary_estimate(lines: DataFrame, col: str = "line", rsd: float = 0.01) -> DataFrame:
-    """One row ``distinct_words``: a HyperLogLog++ estimate of distinct words.
+def vocabulary_estimate(lines: DataFrame, col: str = "line", lg_k: int = 14) -> DataFrame:
+    """One row ``distinct_words``: an HLL sketch estimate of distinct words
+    (about ``1.04 / sqrt(2**lg_k)`` relative error).
 
-    Each task merges words into a fixed-size sketch; only sketches travel.
+    Each task merges its words into a fixed-size sketch; only sketches travel.
     """
     return X.words(lines, col).agg(
-        F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("long").alias("distinct_words")
     )
 
 

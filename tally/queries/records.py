@@ -53,7 +53,7 @@ def unique_listeners_unskipped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_unique_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct users per track (HyperLogLog++)."""
+    """Estimated distinct users per track (HLL sketches)."""
     return P.approx_unique_listeners(_log(spark, base_dir))
 
 

@@ -98,7 +98,7 @@ def skip_pattern_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, about 1% error)."""
+    """Estimated number of distinct words (HLL sketch, under 1% error)."""
     return W.vocabulary_estimate(_lines(spark, base_dir))
 
 
