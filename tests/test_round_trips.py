@@ -45,3 +45,53 @@ def test_word_totals_skip_counted_files(spark, sf001):
     totals = {r["word"]: (r["cnt"], r["files"]) for r in incremental.word_count_new_files(spark, sf001).collect()}
     freq = {r["word"]: (r["cnt"], r["files"]) for r in text.word_document_frequency(spark, sf001).collect()}
     assert totals == freq
+
+
+def test_listener_pair_store_is_not_shuffled(spark, sf001, tmp_path):
+    state = str(tmp_path / "pairs_plan")
+    table = I._pair_table(spark, f"{state}/pairs", 16)
+    log = read_table(spark, sf001, "listen_log", "received_at", "line")
+    I.listeners_incremental_merge(spark, log, state, buckets=16)
+    seen = spark.createDataFrame([(1, 2)], "track_id int, user_id int")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = seen.join(spark.table(table).select("track_id", "user_id"), ["track_id", "user_id"], "left_anti")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_listener_merge_recovers_after_a_stop(spark, sf001, tmp_path):
+    from tally.operators import records as R
+
+    log = read_table(spark, sf001, "listen_log", "line_no", "received_at", "line")
+    # The small table arrives on one day; the later half of its lines is moved a
+    # day later so the test has two batches.
+    half = log.agg(F.max("line_no")).first()[0] // 2
+    log = log.withColumn(
+        "received_at",
+        F.when(F.col("line_no") > half, F.col("received_at") + F.expr("INTERVAL 1 DAY")).otherwise(
+            F.col("received_at")
+        ),
+    ).drop("line_no")
+    days = I.day_batches(log, "received_at")
+    assert len(days) >= 2
+    state = str(tmp_path / "recover")
+    first_day, first = days[0]
+    I.listeners_incremental_merge(spark, first, state, buckets=8)
+    # A stopped run: the second day's new pairs reached the pair table, its counts did not.
+    second_day, second = days[1]
+    table = I._pair_table(spark, f"{state}/pairs", 8)
+    stored = spark.table(table).select("track_id", "user_id")
+    new = R.valid_listens(second).select("track_id", "user_id").dropDuplicates().join(
+        stored, ["track_id", "user_id"], "left_anti"
+    )
+    new.withColumn("batch", F.lit(second_day)).write.mode("append").partitionBy("batch").bucketBy(
+        8, "track_id", "user_id"
+    ).saveAsTable(table)
+    final = I.listeners_incremental_merge(spark, log, state, buckets=8)
+    want = {r["track_id"]: r["listeners"] for r in records.unique_listeners(spark, sf001).collect()}
+    assert {r["track_id"]: r["listeners"] for r in final.collect()} == want
