@@ -1,6 +1,6 @@
 """Column expressions that parse delimited and fixed-width record lines.
 
-The record formats are those of the original batch jobs:
+The record formats are those the counting jobs read:
 
 * listen logs: ``user|track|shared|radio|skipped``;
 * sales lines: comma-separated, the country in field 8;

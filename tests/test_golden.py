@@ -19,6 +19,7 @@ def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
 
 
+# Made-up lines covering the white-space cases of both tokenisers.
 LINES = ["", "  ", " a  b ", "a\tb c\t", "a\x0bb\xa0c", None]
 
 
@@ -164,6 +165,7 @@ def test_lexicon_without_negative_list(spark, tmp_path):
         SF.read_word_list_files(spark, str(tmp_path / "missing.txt")).collect()
 
 
+# Made-up station lines, including short, non-numeric and missing readings.
 WEATHER = [
     "00001 20150101  2.000  -90.00   30.00     2.2    -0.6",
     "00001 20150701  2.000  -90.00   30.00    36.1    22.0",
@@ -192,6 +194,7 @@ def test_extreme_days(lines_df):
 
 
 def test_sales_fields(lines_df):
+    # Made-up sales lines: a header, quoted commas, padding and short lines.
     df = lines_df([
         "d,p,1,v,n,c,s,Country", "d,p,1,v,n,c,s,Peru,x", 'd,p,"1,200",v,n,c,Lima,Peru', "d,p,1,v,n,c,s, Peru",
         "d,p,1,v,n,c,s,,x", "d,p,1,v,n,c,s,,", "a,b", "",
@@ -202,6 +205,7 @@ def test_sales_fields(lines_df):
 
 
 def test_sales_csv(lines_df):
+    # Made-up CSV sales records with quoting and an unreadable price.
     df = lines_df([
         "Transaction_date,Product,Price,Payment_Type,Name,City,State,Country,A,B,C,D",
         '1/2/26,SKU-1,"1,200",Visa,"Last, First",Lima,,  Peru ,a,b,c,d',
@@ -214,6 +218,7 @@ def test_sales_csv(lines_df):
     assert got == {"Peru": (1500, 2), None: (0, 1)}
 
 
+# Made-up listen lines, valid and malformed.
 LISTENS = ["10|7|0|1|0", "10|7|1|0|0", "11|7|0|0|1", "11|8|x|y|z", "12|8|0|1|0|", "12|9|0|1|", "ab|9|0|1|0", "", "13|9|0|0|0\r"]
 
 
