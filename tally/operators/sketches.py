@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import work_root
+
 _SEEDS = (17, 31, 61, 89, 113)
 
 
@@ -38,8 +40,13 @@ def heavy_hitters(
             for i, s in enumerate(_SEEDS[:depth])
         ]
     )
-    sketch = keyed.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.count()
+    # depth * width rows at most, kept once in the checkpoint folder.
+    work_root(df.sparkSession)
+    sketch = (
+        keyed.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    )
+    # Every key lands in exactly one cell of the first hash row: their sum is N.
+    total = sketch.where(F.col("cell") < F.lit(width)).agg(F.sum("n")).first()[0] or 0
     floor = phi * total
     # At most depth / phi cells can hold phi * N rows: a bounded literal set.
     heavy = [r["cell"] for r in sketch.where(F.col("n") >= F.lit(floor)).collect()]
