@@ -112,21 +112,6 @@ def adjacent_pairs(tokens: Column | str) -> Column:
     return F.when(F.size(t) >= 2, pairs).otherwise(no_pairs)
 
 
-def unordered_pairs(values: Column | str) -> Column:
-    """Array of ``struct(a, b)`` for every pair ``a < b`` of a sorted distinct array."""
-    v = _col(values)
-    n = F.size(v)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-            lambda i: F.transform(
-                F.filter(F.sequence(i + 1, F.greatest(n, i + 1)), lambda j: j <= n),
-                lambda j: F.struct(F.element_at(v, i).alias("a"), F.element_at(v, j).alias("b")),
-            ),
-        )
-    )
-
-
 def scrub(text: Column | str, patterns: list[str]) -> Column:
     """Delete every match of each regular expression in turn, in list order."""
     out = _col(text)

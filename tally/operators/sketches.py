@@ -51,7 +51,7 @@ def heavy_hitters(
     # At most depth / phi cells can hold phi * N rows: a bounded literal set.
     heavy = [r["cell"] for r in sketch.where(F.col("n") >= F.lit(floor)).collect()]
     if not heavy:
-        return keyed.limit(0).select(key, F.lit(0).cast("long").alias(out))
+        return keyed.where(F.lit(False)).select(key, F.lit(0).cast("long").alias(out))
     survivors = keyed.where(F.forall(cells, lambda c: c.isin(heavy)))
     counted = survivors.groupBy(key).agg(F.count(F.lit(1)).alias(out))
     return counted.where(F.col(out) >= F.lit(floor))

@@ -136,7 +136,10 @@ def hashtag_cooccurrence(posts: DataFrame, col: str = "text") -> DataFrame:
     line is emitted once; the pairs are then counted with partial aggregation.
     """
     tags = X.to_lines(posts, col).select(F.array_sort(S.distinct_line_tags("line")).alias("t"))
-    pairs = tags.where(F.size("t") >= 2).select(F.inline(T.unordered_pairs("t")))
+    # One row per tag, then one per later tag: a row never holds more than the
+    # line's tags, even for a line carrying thousands of them.
+    heads = tags.where(F.size("t") >= 2).select(F.posexplode("t").alias("i", "a"), "t")
+    pairs = heads.select("a", F.explode(F.slice("t", F.col("i") + 2, F.size("t") - F.col("i") - 1)).alias("b"))
     return pairs.groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
