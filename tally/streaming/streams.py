@@ -181,7 +181,10 @@ def invalid_records_seen(query_runs: Sequence[StreamingQuery]) -> int:
     total = 0
     for q in query_runs:
         for p in q.recentProgress:
-            total += int((p.get("observedMetrics") or {}).get("invalid_records", {}).get("invalid_records", 0))
+            observed = p["observedMetrics"] or {}
+            row = observed.get("invalid_records")
+            if row is not None:
+                total += int(row["invalid_records"] or 0)
     return total
 
 

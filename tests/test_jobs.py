@@ -92,3 +92,10 @@ def test_sentiment_runner(spark, sf001, folders, tmp_path):
     got = {x.rsplit("\t", 1)[0]: float(x.rsplit("\t", 1)[1]) for x in kv(spark, out)}
     assert got and all(-1.0 <= v <= 1.0 for v in got.values())
     assert all(t == t.lower() for t in got)
+
+
+def test_bigram_runner(spark, sf001, folders, tmp_path):
+    out = str(tmp_path / "bg")
+    jobs.run_bigram_count(spark, folders["text_lines"], out)
+    want = text.bigram_count(spark, sf001).collect()
+    assert kv(spark, out) == sorted(f"{r['w1']}\t\t+{r['w2']}\t{r['cnt']}" for r in want)
