@@ -57,7 +57,8 @@ def test_listeners_and_sales_runners(spark, sf001, folders, tmp_path):
     lines = [r["value"] for r in spark.read.text(out).collect()]
     assert [int(x.split("\t")[0]) for x in lines] == sorted(int(x.split("\t")[0]) for x in lines)
     out = str(tmp_path / "sales")
-    counters = jobs.run_sales_per_country(spark, folders["sales_csv"], out)
+    counters = jobs.run_sales_per_country(spark, folders["sales_csv"], out, quarantine_path=str(tmp_path / "sq"))
+    assert spark.read.parquet(str(tmp_path / "sq")).count() == counters["malformed_lines"]
     want = records.sales_per_country(spark, sf001).collect()
     assert kv(spark, out) == sorted(f"{r['country']}\t{r['cnt']}" for r in want)
     assert counters["malformed_lines"] == records.sales_malformed_lines(spark, sf001).count()
@@ -75,7 +76,8 @@ def test_hashtag_chain_runners(spark, folders, tmp_path):
     counts = str(tmp_path / "hc")
     jobs.run_hashtag_count(spark, folders["posts"], counts)
     top = str(tmp_path / "top")
-    jobs.run_top_ten(spark, counts, top)
+    counters = jobs.run_top_ten(spark, counts, top, quarantine_path=str(tmp_path / "tq"))
+    assert counters["malformed_lines"] == spark.read.parquet(str(tmp_path / "tq")).count()
     lines = [r["value"] for r in spark.read.text(top).collect()]
     assert len(lines) == 10
     values = [int(x.split("\t")[-1]) for x in lines]
