@@ -63,6 +63,21 @@ def hashtag_daily_counts(posts: DataFrame, col: str = "text", ts: str = "posted_
     )
 
 
+def hashtag_first_seen(posts: DataFrame, col: str = "text") -> DataFrame:
+    """``(hashtag, first_posted_at, author_id, post_id, cnt)``: when and by whom each
+    tag was first posted (earliest ``posted_at``, then smallest ``post_id``), and
+    its occurrences. One hash aggregate: ``min_by`` keeps one candidate per task."""
+    occ = S.hashtags(posts, col, keep=["posted_at", "author_id", "post_id"])
+    first = F.min_by(F.struct("posted_at", "author_id", "post_id"), F.struct("posted_at", "post_id"))
+    return occ.groupBy("hashtag").agg(first.alias("_f"), F.count(F.lit(1)).alias("cnt")).select(
+        "hashtag",
+        F.col("_f.posted_at").alias("first_posted_at"),
+        F.col("_f.author_id").alias("author_id"),
+        F.col("_f.post_id").alias("post_id"),
+        "cnt",
+    )
+
+
 def hashtag_distinct_authors(posts: DataFrame, col: str = "text") -> DataFrame:
     """``(hashtag, authors, posts, cnt)``.
 

@@ -127,6 +127,18 @@ def station_temperature_extremes(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_monthly_extremes(lines: DataFrame) -> DataFrame:
+    """``(station, month, t_max, t_min, days)``: per station and calendar month
+    (``yyyymm`` from the date field), the greatest maximum, the least minimum and
+    the number of distinct days with a well-formed reading; copied rows count once."""
+    readings = R.weather_readings(lines.dropDuplicates(["source_file", "line_no"]).select("line"))
+    return readings.groupBy("station", F.substring("day", 1, 6).alias("month")).agg(
+        F.max("t_max").alias("t_max"),
+        F.min("t_min").alias("t_min"),
+        F.count_distinct("day").alias("days"),
+    )
+
+
 # ------------------------------------------------------------------- sales
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.functions import text as T
 from tally.operators import text as X
 from tally.operators.aggregates import count_by
-from tally.operators.ordering import top_k
+from tally.operators.ordering import top_k, top_k_per_group
 
 
 def prepare_lines(
@@ -85,6 +85,15 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("cnt"), F.asc("word")], k).select("rank", "word", "cnt")
 
 
+def top_words_per_file(lines: DataFrame, col: str = "line", file_col: str = "source_file", k: int = 10) -> DataFrame:
+    """``(source_file, rank, word, cnt)``: the ``k`` most frequent words of each
+    file, ties by word; each task keeps its best ``k`` per file before the shuffle."""
+    per_file = word_count_per_file(lines, col, file_col)
+    return top_k_per_group(per_file, [file_col], [F.desc("cnt"), F.asc("word")], k).select(
+        file_col, "rank", "word", "cnt"
+    )
+
+
 def bigram_count(lines: DataFrame, col: str = "line", lowercase: bool = False) -> DataFrame:
     """``(w1, w2, cnt)``: adjacent space-token pairs within each line."""
     prepared = X.lowercase(lines, col) if lowercase else lines

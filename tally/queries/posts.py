@@ -48,6 +48,11 @@ def hashtag_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.hashtag_daily_counts(_posts(spark, base_dir, "posted_at", "text"))
 
 
+def hashtag_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First posting time, author and post of every hashtag, with its occurrences."""
+    return H.hashtag_first_seen(_posts(spark, base_dir, "posted_at", "author_id", "post_id", "text"))
+
+
 def hashtag_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct authors, distinct posts and occurrences of each hashtag."""
     return H.hashtag_distinct_authors(_posts(spark, base_dir, "author_id", "post_id", "text"))

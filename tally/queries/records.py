@@ -123,6 +123,11 @@ def station_temperature_extremes(spark: SparkSession, base_dir: str) -> DataFram
     return P.station_temperature_extremes(_weather(spark, base_dir, "source_file", "line_no", "line"))
 
 
+def station_monthly_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maximum and minimum temperature of each station per calendar month."""
+    return P.station_monthly_extremes(_weather(spark, base_dir, "source_file", "line_no", "line"))
+
+
 def extreme_days_kv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events written as ``kind day<TAB>temp`` lines, replacing earlier output."""
     events = P.extreme_days(_weather(spark, base_dir))

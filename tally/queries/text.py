@@ -61,6 +61,11 @@ def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.word_count_per_file(_lines(spark, base_dir, "source_file", "line"))
 
 
+def top_words_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent words of each source file, ties broken by word."""
+    return W.top_words_per_file(_lines(spark, base_dir, "source_file", "line"))
+
+
 def word_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files containing each word, and its total occurrences."""
     return W.word_document_frequency(_lines(spark, base_dir, "source_file", "line"))
