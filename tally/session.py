@@ -16,10 +16,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session; raises when none is set.
+
+    Read from ``spark.checkpoint.dir`` or, failing that, from the folder set on
+    the SparkContext (``setCheckpointDir``), which also serves ``checkpoint()``.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder on shared storage"
