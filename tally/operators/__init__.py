@@ -1 +1,3 @@
-"""Operators of the tally package."""
+"""DataFrame-to-DataFrame building blocks the jobs are composed from: text and
+record operators, keyed aggregates, lexicon scoring, ordering and top-k, sketches
+and graph components."""

@@ -1 +1,2 @@
-"""Streaming of the tally package."""
+"""Jobs over arriving data: Structured Streaming versions of the counts, and
+daily merges of new batches into stored tables."""
