@@ -95,3 +95,12 @@ def test_listener_merge_recovers_after_a_stop(spark, sf001, tmp_path):
     final = I.listeners_incremental_merge(spark, log, state, buckets=8)
     want = {r["track_id"]: r["listeners"] for r in records.unique_listeners(spark, sf001).collect()}
     assert {r["track_id"]: r["listeners"] for r in final.collect()} == want
+
+
+def test_post_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
+    posts = read_table(spark, sf001, "posts")
+    state = str(tmp_path / "posts_state")
+    first = sorted(map(tuple, I.posts_latest_upsert(spark, posts, state).collect()), key=repr)
+    again = sorted(map(tuple, I.posts_latest_upsert(spark, posts, state).collect()), key=repr)
+    assert first == again
+    assert len(first) == posts.select("post_id").distinct().count()
