@@ -89,9 +89,13 @@ def read_pattern_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def collect_patterns(patterns: DataFrame) -> list[str]:
-    """The ordered distinct pattern list as plan parameters (size-checked)."""
-    table = pattern_table(patterns)
-    rows = table.orderBy("seq").limit(MAX_PATTERNS + 1).collect()
+    """The ordered distinct pattern list as plan parameters (size-checked).
+
+    One small aggregate finds each pattern's first line; the list is ordered on
+    the driver, where it is going anyway.
+    """
+    first = patterns.groupBy("pattern").agg(F.min("line_no").alias("first_line"))
+    rows = first.limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} skip patterns; not a parameter list")
-    return [r["pattern"] for r in rows]
+    return [r["pattern"] for r in sorted(rows, key=lambda r: r["first_line"])]
