@@ -226,9 +226,9 @@ def hashtag_sentiment_carry(posts: DataFrame, lexicon: DataFrame, col: str = "te
     within a thread; suffix sums are computed in posting-second chunks so that a
     very long thread is spread over many tasks.
     """
-    distinct_posts = posts.select("thread_id", "post_id", "posted_at", "ingested_at", col).dropDuplicates(
-        ["post_id", "ingested_at"]
-    )
+    # Copies of a delivery are identical rows, so a plain distinct (a hash
+    # aggregate on all columns) removes them.
+    distinct_posts = posts.select("thread_id", "post_id", "posted_at", "ingested_at", col).distinct()
     recs = scored_lines(
         distinct_posts, lexicon, col, keep=["thread_id", "post_id", "posted_at", "ingested_at"]
     ).withColumn("tags", S.distinct_line_tags("line"))

@@ -61,8 +61,9 @@ def approx_unique_listeners(log: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def _distinct_deliveries(log: DataFrame) -> DataFrame:
-    # Rows equal in (source_file, line_no) are copies of one delivery.
-    return log.dropDuplicates(["source_file", "line_no"])
+    # Rows equal in (source_file, line_no) are identical copies of one delivery,
+    # so a plain distinct (a hash aggregate on all columns) removes them.
+    return log.distinct()
 
 
 def track_play_counts(log: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def extreme_days(
 def station_temperature_extremes(lines: DataFrame) -> DataFrame:
     """``(station, t_max, t_min, days)`` over each station's well-formed lines,
     copied rows counted once."""
-    readings = R.weather_readings(lines.dropDuplicates(["source_file", "line_no"]).select("line"))
+    # Copies are identical rows; a plain distinct removes them.
+    readings = R.weather_readings(lines.select("source_file", "line_no", "line").distinct().select("line"))
     return readings.groupBy("station").agg(
         F.max("t_max").alias("t_max"),
         F.min("t_min").alias("t_min"),
@@ -131,7 +133,7 @@ def station_monthly_extremes(lines: DataFrame) -> DataFrame:
     """``(station, month, t_max, t_min, days)``: per station and calendar month
     (``yyyymm`` from the date field), the greatest maximum, the least minimum and
     the number of distinct days with a well-formed reading; copied rows count once."""
-    readings = R.weather_readings(lines.dropDuplicates(["source_file", "line_no"]).select("line"))
+    readings = R.weather_readings(lines.select("source_file", "line_no", "line").distinct().select("line"))
     return readings.groupBy("station", F.substring("day", 1, 6).alias("month")).agg(
         F.max("t_max").alias("t_max"),
         F.min("t_min").alias("t_min"),
