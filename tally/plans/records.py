@@ -193,8 +193,17 @@ def count_file_rejects(lines: DataFrame) -> DataFrame:
     return R.count_rejects(lines, keep=["source_file", "line_no"])
 
 
-def top_ten_hashtags(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_ten_hashtags(lines: DataFrame, k: int = 10, on_malformed: str = "drop") -> DataFrame:
     """``(hashtag, cnt, line)``: one stored line for each of the ``k`` largest
-    distinct counts, the greatest key winning ties."""
-    valid = R.valid_counts(lines).select(F.col("key").alias("hashtag"), "cnt", "line")
+    distinct counts, the greatest key winning ties.
+
+    Lines under two fields are skipped; a line whose count is not a 32-bit
+    integer is skipped too, or stops the job with ``on_malformed="fail"``.
+    """
+    if on_malformed == "fail":
+        parsed = R.parse_counts(lines.select("line")).where(F.col("fields") >= 2)
+        valid = R.valid_records(parsed, F.col("valid"), "fail", "count line")
+    else:
+        valid = R.valid_counts(lines)
+    valid = valid.select(F.col("key").alias("hashtag"), "cnt", "line")
     return top_distinct_scores(valid, "hashtag", "cnt", k).select("hashtag", "cnt", "line")

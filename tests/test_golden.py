@@ -274,3 +274,13 @@ def test_numbered_lines_of_files(spark, tmp_path):
     (tmp_path / "b.txt").write_bytes(b"only")
     got = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in read_lines_numbered(spark, str(tmp_path)).collect())
     assert got == [("a.txt", 1, "x y"), ("a.txt", 2, "z"), ("a.txt", 3, "w"), ("a.txt", 4, ""), ("a.txt", 5, "last"), ("b.txt", 1, "only")]
+
+
+def test_fail_mode_for_count_lines(lines_df):
+    # Made-up stored count lines: one without a tab (skipped), one with a bad count.
+    ok = lines_df(["#a\t5", "notab"])
+    assert [tuple(r) for r in P.top_ten_hashtags(ok, on_malformed="fail").collect()] == [("#a", 5, "#a\t5")]
+    bad = lines_df(["#a\t5", "#b\tx"])
+    assert P.top_ten_hashtags(bad).count() == 1
+    with pytest.raises(Exception, match="malformed count line"):
+        P.top_ten_hashtags(bad, on_malformed="fail").collect()
