@@ -104,3 +104,12 @@ def test_post_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     again = sorted(map(tuple, I.posts_latest_upsert(spark, posts, state).collect()), key=repr)
     assert first == again
     assert len(first) == posts.select("post_id").distinct().count()
+
+
+def test_sentiment_export_round_trips(spark, sf001):
+    from tally.queries import posts
+
+    want = {r["hashtag"]: r["sentiment"] for r in posts.hashtag_sentiment(spark, sf001).collect()}
+    lines = [r["line"] for r in posts.hashtag_sentiment_kv_export(spark, sf001).collect()]
+    got = {line.rsplit("\t", 1)[0]: float(line.rsplit("\t", 1)[1]) for line in lines}
+    assert got == want
