@@ -79,3 +79,11 @@ def test_top_k_per_day_limits_before_the_shuffle(spark, sf001):
 def test_extreme_days_is_one_scan(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/weather_lines.parquet").select("line")
     assert exchanges(P.extreme_days(lines)) == 0
+
+
+def test_carried_tag_window_splits_threads_into_chunks(spark, sf001):
+    import re
+
+    plan = plan_text(posts.hashtag_sentiment_carry(spark, sf001))
+    # The record-level suffix sums are partitioned by (thread, posting second).
+    assert re.search(r"hashpartitioning\(thread_id#\d+L?, _chunk#\d+L?", plan), plan
