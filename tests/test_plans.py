@@ -87,3 +87,8 @@ def test_carried_tag_window_splits_threads_into_chunks(spark, sf001):
     plan = plan_text(posts.hashtag_sentiment_carry(spark, sf001))
     # The record-level suffix sums are partitioned by (thread, posting second).
     assert re.search(r"hashpartitioning\(thread_id#\d+L?, _chunk#\d+L?", plan), plan
+
+
+def test_global_top_k_keeps_k_per_task(spark, sf001):
+    for job in (posts.top_hashtags_keep_ties, posts.top_hashtags_from_posts, text.top_words):
+        assert "TakeOrderedAndProject" in plan_text(job(spark, sf001))
