@@ -4,6 +4,8 @@ one suffices."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from tally.plans import hashtags as H
@@ -22,12 +24,14 @@ def exchanges(df) -> int:
 
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
+# Every table job except those that write files, train models or iterate.
+SKIP = {"post_sentiment_classifier", "hashtag_topic_clusters", "hashtag_cooccurrence_components"}
 JOBS = [
-    (text, "word_count"), (text, "word_count_lower_skip"), (text, "bigram_count"), (text, "total_words"),
-    (posts, "hashtag_count"), (posts, "hashtag_sentiment"), (posts, "hashtag_sentiment_carry"),
-    (posts, "top_hashtags_from_posts"), (posts, "hashtag_cooccurrence"), (records, "unique_listeners"),
-    (records, "extreme_days"), (records, "sales_per_country"), (records, "sales_per_country_csv"),
-    (records, "top_ten_hashtags"), (posts, "approx_heavy_hashtags"),
+    (m, n)
+    for m in (text, posts, records)
+    for n, f in sorted(vars(m).items())
+    if inspect.isfunction(f) and f.__module__ == m.__name__ and not n.startswith("_")
+    and n not in SKIP and not any(w in n for w in ("export", "weather_malformed", "rejects"))
 ]
 
 
