@@ -8,9 +8,10 @@ registers are about as frequent as the Jaccard similarity.
 
 1. Bands of ``BAND`` register values are bucket keys. A pair at the threshold of
    0.75 shares none of the 32 keys with a probability of 5e-6.
-2. In each bucket every document is paired with the least one. Those pairs are
-   estimated, confirmed and merged into components. Large groups of copies and
-   near copies collapse here without all their pairs being made.
+2. In each bucket every document is paired with the least one. The most similar of
+   these partners, by estimate, is compared with it, and what is confirmed is merged
+   into components. Large groups of copies and near copies collapse here without
+   all their pairs being made.
 3. What is left are buckets that hold several components. Their pairs across
    components are made. Where a bucket is large, a pair has to share a second
    large bucket too, which splits documents that merely quote the same passage.
@@ -87,7 +88,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in byte_runs(batch.column(1)):
             members, at = shingle_sets(data, offsets)
-            sets = pa.array([members[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+            sets = pa.LargeListArray.from_arrays(at, members.view(np.int64)).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), sets], names=["id", "members"])
 
 
@@ -117,34 +118,32 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(batch):
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (2, 3))
             n_a, n_b = (batch.column(c).to_numpy().astype(np.float64) for c in (4, 5))
-            yield batch.select(["a", "b"]).filter(pa.array(estimate(a, b, n_a, n_b) >= LEAST_ESTIMATE))
+            score = estimate(a, b, n_a, n_b)
+            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], names=["a", "b", "score"])
+            yield found.filter(pa.array(score >= LEAST_ESTIMATE))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(a, b, score)`` of the pairs that may be similar enough, by set sizes and sketches."""
     a = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n").alias("n_a"))
     b = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("n").alias("n_b"))
     sized = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
     known = pairs.join(a, "a").join(b, "b").where(sized).select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b")
-    likely = written(known.mapInArrow(_likely, "a long, b long"), "near-likely")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members binary"), "near-sets")
+    return known.mapInArrow(_likely, "a long, b long, score double")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    pairs = written(pairs.select("a", "b"), "near-likely")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>"), "near-sets")
+    both = F.size(F.array_intersect("set_a", "set_b"))
     full = (
-        likely.join(sets.select(F.col("id").alias("a"), F.col("members").alias("set_a")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("set_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("members").alias("set_b")), "b")
-        .select("a", "b", "set_a", "set_b")
+        .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
     )
-    return written(full.mapInArrow(_linked, "a long, b long"), "near-links")
+    return written(full.where(f"100 * both >= {PERCENT} * (sizes - both)").select("a", "b"), "near-links")
 
 
 def _buckets(rows: DataFrame) -> DataFrame:
@@ -180,7 +179,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = some.select("id", F.explode("keys").alias("key"))
     least = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
     pairs = keyed.join(least, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    links = _confirmed(pairs, some, texts)
+    best = _estimated(pairs, some).groupBy("b").agg(F.max_by("a", F.struct("score", -F.col("a"))).alias("a"))
+    links = _confirmed(best, texts)
 
     stars = written(component_stars(links).withColumnRenamed("v", "id"), "near-stars")
     rows = keyed.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     twice = large.join(second, "id").where("key < key2")
     twice = _buckets(twice.select(F.xxhash64("key", "key2").alias("key"), "id", "component"))
     rest = _across(rows.where(F.col("size") < LARGE_BUCKET)).unionByName(_across(twice)).distinct()
-    links = links.unionByName(_confirmed(rest, some, texts))
+    links = links.unionByName(_confirmed(_estimated(rest, some), texts))
 
     stars = component_stars(links).withColumnRenamed("v", "id")
     return (
