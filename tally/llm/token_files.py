@@ -33,7 +33,7 @@ LONGEST = 20
 STEP = 512
 BLOCK_TOKENS = 1 << 20
 #: Tokens a file should hold.
-FILE_TOKENS = 1 << 28
+FILE_TOKENS = 1 << 24
 MAGIC = b"TALLYTK1"
 BLOCK = "<IQIQ"
 
