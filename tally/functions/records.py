@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 STRICT_INT = r"\A[+-]?[0-9]+\z"
 # One CSV field, each preceded by a comma (the line gets a leading comma first):
 # either a double-quoted field, whose quotes may be doubled, ending at a comma or
-# the line end, or a run of characters other than a comma.
-CSV_FIELD = r",(?:\"(?:[^\"]|\"\")*\"(?=,|\z)|[^,]*)"
+# the line end, or a run of characters other than a comma. Possessive repeats keep
+# a very long quoted field from recursing once per character.
+CSV_FIELD = r",(?:\"[^\"]*+(?:\"\"[^\"]*+)*+\"(?=,|\z)|[^,]*)"
 
 WEATHER_MIN_LENGTH = 53
 MISSING_TEMPERATURE = 9999.0

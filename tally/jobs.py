@@ -91,7 +91,7 @@ def run_top_ten(
     if quarantine_path:
         rejects.write.mode(_mode(overwrite)).parquet(quarantine_path)
     top = P.top_ten_hashtags(lines.select("line"), k)
-    top.select("cnt", "line").orderBy(F.desc("cnt")).coalesce(1).select("line").write.mode(_mode(overwrite)).text(
+    top.select("cnt", "line").coalesce(1).sortWithinPartitions(F.desc("cnt")).select("line").write.mode(_mode(overwrite)).text(
         output_path
     )
     return {"malformed_lines": malformed}

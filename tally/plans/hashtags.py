@@ -163,7 +163,9 @@ def hashtag_cooccurrence(posts: DataFrame, col: str = "text") -> DataFrame:
 def hashtag_components(posts: DataFrame, col: str = "text") -> DataFrame:
     """``(hashtag, component, size)``: clusters of tags linked by shared lines."""
     vertices = S.hashtags(posts, col).select(F.col("hashtag").alias("v")).distinct()
-    edges = hashtag_cooccurrence(posts, col).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
+    # Linking a line's first tag to its others connects the same tags as all pairs.
+    tags = X.to_lines(posts, col).select(S.distinct_line_tags("line").alias("t")).where(F.size("t") >= 2)
+    edges = tags.select(F.get("t", F.lit(0)).alias("a"), F.explode("t").alias("b"))
     return connected_components(vertices, edges).select(
         F.col("v").alias("hashtag"), "component", "size"
     )

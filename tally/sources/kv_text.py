@@ -44,10 +44,12 @@ def write_lines(
     sort itself stays parallel); ``single_file`` also funnels them into one file.
     """
     out = lines.select("line")
-    if order:
-        out = lines.orderBy(*order).select("line")
     if single_file:
-        out = out.coalesce(1)
+        # sorted inside the one partition: joining sorted ones keeps no order
+        lines = lines.coalesce(1)
+        out = (lines.sortWithinPartitions(*order) if order else lines).select("line")
+    elif order:
+        out = lines.orderBy(*order).select("line")
     out.write.mode(mode).text(path)
 
 

@@ -40,17 +40,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     """Read one table, optionally projecting ``columns`` right at the scan."""
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the
-    cluster's cores) when its files give fewer splits.
-
-    A small table stored as one row group is read by one task; tokenising it is
-    then serial. Large inputs already have many splits and pass through
-    unchanged, so this never adds a shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

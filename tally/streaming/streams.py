@@ -201,22 +201,24 @@ def extreme_days_stream(
 
 
 def post_dedup_stream(
-    posts: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 hour", **trigger
+    posts: DataFrame, out_dir: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Pass each distinct (post_id, ingested_at) delivery on once.
 
-    Copies share their ``ingested_at``, so a watermark on it bounds the state:
-    a key is forgotten once the stream has moved ``delay`` past it.
+    Deliveries may arrive in any order, however late, so every key stays in the
+    checkpointed state; keep that state in RocksDB for large streams
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
-    unique = posts.withWatermark("ingested_at", delay).dropDuplicates(["post_id", "ingested_at"])
+    unique = posts.dropDuplicates(["post_id", "ingested_at"])
     return start_append(unique, out_dir, checkpoint, **trigger)
 
 
 def hashtag_hourly_counts_stream(
-    posts: DataFrame, out_dir: str, checkpoint: str, lateness: str = "4 days", **trigger
+    posts: DataFrame, out_dir: str, checkpoint: str, lateness: str = "7 days", **trigger
 ) -> StreamingQuery:
     """Hashtag counts per posting hour, each hour appended once the watermark on
-    ``posted_at`` (the latest posting time seen minus ``lateness``) passes it."""
+    ``posted_at`` (the latest posting time seen minus ``lateness``) passes it. ``lateness`` must
+    exceed the longest time from posting to arrival, or late posts are not counted."""
     tags = S.hashtags(posts.withWatermark("posted_at", lateness), "text", keep=["posted_at"])
     counts = tags.groupBy(F.window("posted_at", "1 hour"), "hashtag").agg(F.count(F.lit(1)).alias("cnt"))
     hourly = counts.select(F.col("window.start").alias("hour"), "hashtag", "cnt")

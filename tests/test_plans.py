@@ -42,11 +42,8 @@ def test_no_python_evaluation(spark, sf001, mod, name):
 
 
 def test_counts_shuffle_once(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line")
-    posts_df = spark.read.parquet(f"{sf001}/posts.parquet").select("text")
-    assert exchanges(W.word_count(lines)) == 1
-    assert exchanges(W.bigram_count(lines)) == 1
-    assert exchanges(H.hashtag_count(posts_df)) == 1
+    for job in (text.word_count, text.bigram_count, posts.hashtag_count):
+        assert exchanges(job(spark, sf001)) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
