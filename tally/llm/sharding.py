@@ -66,9 +66,14 @@ def shard_by_bytes(rows: DataFrame, id_col: str, size_col: str, shards: int) ->
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write whole documents, balanced by text bytes, as Parquet folders ``shard=0`` and on."""
+    """Write whole documents, balanced by text bytes, as Parquet folders ``shard=0`` and on.
+
+    A column of the documents already named ``shard`` gives way to the folder's number.
+    """
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long") + 1
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), size.alias("size"))
-    shard_by_bytes(rows, "id", "size", shards).select("doc.*", F.col("shard").alias("shard")).write.partitionBy(
+    shard_by_bytes(rows, "id", "size", shards).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"], "shard"
+    ).write.partitionBy(
         "shard"
     ).parquet(path)
