@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: Words of plain Latin letters, which form a single pre-token, with the marks that may follow.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 #: Words whose ids a worker keeps for later batches; when full, it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 #: Bytes of text worked on at once.
 RUN_BYTES = 8 << 20
 
@@ -88,4 +88,5 @@ def text_runs(texts: pa.Array):
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + RUN_BYTES, "right")) - 1)
         yield first, texts.slice(first, last - first)
+        pa.default_memory_pool().release_unused()  # else each run's arrays stay with the worker
         first = last
