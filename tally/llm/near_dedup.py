@@ -6,16 +6,19 @@ values drawn from the set's members, on a logarithmic scale of base ``SCALE``
 truncated to 16 bits. Sketches of unions are the register-wise maxima, and equal
 registers are about as frequent as the Jaccard similarity.
 
-1. Bands of ``BAND`` register values are bucket keys. A pair at the threshold of
+1. Documents with equal sets are linked to the least of them, which alone goes on.
+2. Bands of ``BAND`` register values are bucket keys. A pair at the threshold of
    0.75 shares none of the 32 keys with a probability of 5e-6.
-2. In each bucket every document is paired with the least one. The most similar of
+3. In each bucket every document is paired with the least one. The most similar of
    these partners, by estimate, is compared with it, and what is confirmed is merged
-   into components. Large groups of copies and near copies collapse here without
-   all their pairs being made.
-3. What is left are buckets that hold several components. Their pairs across
-   components are made. Where a bucket is large, a pair has to share a second
-   large bucket too, which splits documents that merely quote the same passage.
-4. Estimates come from the joint likelihood of both sketches, given both set sizes.
+   into components. Large groups of near copies collapse here without all their
+   pairs being made.
+4. Buckets in which several components still meet are dealt into cells of bounded
+   size. A cell compares the sketches of its documents in memory, each pair in the
+   first bucket it shares. Only documents with a likely partner have their full sets
+   brought to the cell, once each, and a cell returns one link for each two components
+   that it joins. So what is moved grows with documents, not with pairs.
+5. Estimates come from the joint likelihood of both sketches, given both set sizes.
    They only discard pairs far below the threshold; all others are confirmed on
    the full shingle sets.
 """
@@ -40,8 +43,9 @@ BAND = 4
 SCALE, RATE, TOP = 1.001, 20.0, 65535
 #: Pairs estimated below this, over five standard errors under the threshold, are not compared.
 LEAST_ESTIMATE = 0.55
-#: Documents in a bucket from which on its pairs must share a second such bucket.
-LARGE_BUCKET = 64
+#: About the most documents, and shingles of documents, that a block of a bucket holds.
+BLOCK_DOCS = 1024
+BLOCK_SHINGLES = 2_000_000
 
 _draw = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _draw.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,8 +70,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(at)
             some = sizes > 0
             sketch = np.zeros((last - first, REGISTERS), np.uint16)
+            digest = np.zeros((2, last - first), np.uint64)
             if some.any():
                 sketch[some] = registers(members, np.append(at[:-1][some], at[-1]))
+                digest[0, some] = np.add.reduceat(members, at[:-1][some])
+                digest[1, some] = np.add.reduceat(mix(members + np.uint64(1)), at[:-1][some])
             bands = sketch.reshape(len(sketch), -1, BAND).astype(np.uint64)
             keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
             for k in range(BAND):
@@ -79,8 +86,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sizes, pa.int64()),
                     pa.array([r.tobytes() for r in sketch], pa.binary()),
                     keys,
+                    *(pa.array(d.view(np.int64)) for d in digest),
                 ],
-                names=["id", "n", "sketch", "keys"],
+                names=["id", "n", "sketch", "keys", "sum1", "sum2"],
             )
 
 
@@ -92,27 +100,39 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), sets], names=["id", "members"])
 
 
-def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity that makes the observed registers of each pair likeliest."""
+def _likelihood(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray):
+    """The log-likelihood of each pair's registers as a function of the similarity, which has one peak."""
     more, less = (a > b).sum(1), (a < b).sum(1)
-    same = a.shape[1] - more - less
+    same = REGISTERS - more - less
     u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
 
     def chance(x: np.ndarray) -> np.ndarray:
         return np.clip(-np.log1p(-x * (SCALE - 1) / SCALE) / np.log(SCALE), 1e-12, 1)
 
-    def likelihood(j: np.ndarray) -> np.ndarray:
+    def likelihood(j: np.ndarray | float) -> np.ndarray:
         up, down = chance(u - v * j), chance(v - u * j)
         return more * np.log(up) + less * np.log(down) + same * np.log(np.clip(1 - up - down, 1e-12, 1))
 
-    low, high = np.zeros(len(a)), np.minimum(u / v, v / u)
-    for _ in range(30):  # the likelihood has one peak
+    return likelihood
+
+
+def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity that makes the observed registers of each pair likeliest."""
+    likelihood = _likelihood(a, b, n_a, n_b)
+    low, high = np.zeros(len(a)), np.minimum(n_a / n_b, n_b / n_a)
+    for _ in range(30):
         third = (high - low) / 3
         right = likelihood(low + third) < likelihood(high - third)
         low, high = np.where(right, low + third, low), np.where(right, high, high - third)
     return (low + high) / 2
 
 
+def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether each pair's estimate reaches ``LEAST_ESTIMATE``: there the likelihood still rises."""
+    likelihood = _likelihood(a, b, n_a, n_b)
+    return likelihood(LEAST_ESTIMATE) <= likelihood(LEAST_ESTIMATE + 1e-6)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
@@ -146,19 +166,81 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return written(full.where(f"100 * both >= {PERCENT} * (sizes - both)").select("a", "b"), "near-links")
 
 
-def _buckets(rows: DataFrame) -> DataFrame:
-    """Bucket rows ``(key, id, component)`` with the bucket's size, where components still meet."""
-    stats = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+def _cells(rows: DataFrame) -> DataFrame:
+    """Documents of the buckets where components still meet, dealt into cells ``(key, i, j)``.
+
+    A bucket has as many blocks as its size asks for, and a cell for every two of
+    them and for each alone.
+    """
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    stats = rows.groupBy("key").agg(blocks.alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return (
+        rows.join(stats.where("low < high").select("key", "blocks"), "key")
+        .withColumn("block", F.pmod(F.hash("id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "band", "id", "component", "n")
     )
-    return rows.join(stats.where("low < high").select("key", "size"), "key")
 
 
-def _across(rows: DataFrame) -> DataFrame:
-    """Distinct pairs of one bucket that lie in different components."""
-    other = rows.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = rows.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other")
-    return pairs.select("a", "b").distinct()
+def _partners(cell: pa.Table, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document's likely partners further down the cell, in other components.
+
+    ``component`` may change between steps. A pair belongs to the first band that its
+    documents share and, in a cell of two blocks, has one document of each.
+    """
+    sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    bands, band = sketch.view(np.uint64), cell["band"][0].as_py()
+    n, block = cell["n"].to_numpy().astype(np.float64), cell["block"].to_numpy()
+    alone = cell["i"][0] == cell["j"][0]
+    for a in range(len(n) - 1):
+        later = slice(a + 1, None)
+        able = (component[later] != component[a]) & (100 * np.minimum(n[later], n[a]) >= PERCENT * np.maximum(n[later], n[a]))
+        if not alone:
+            able &= block[later] != block[a]
+        b = np.flatnonzero(able) + a + 1
+        b = b[(bands[b] == bands[a]).argmax(1) == band]
+        if len(b):
+            b = b[likely(sketch[a : a + 1], sketch[b], n[a : a + 1], n[b])]
+        if len(b):
+            yield a, b
+
+
+def _with_partner(cell: pa.Table) -> pa.Table:
+    """The documents of a cell that have a likely partner in it."""
+    some = np.zeros(len(cell), bool)
+    for a, b in _partners(cell, cell["component"].to_numpy()):
+        some[a] = some[b] = True
+    return cell.filter(pa.array(some))
+
+
+def _joined(cell: pa.Table) -> pa.Table:
+    """Confirmed links ``(a, b)`` that join the components of a cell, none of them to spare."""
+    cell = cell.combine_chunks()
+    ids, component = cell["id"].to_numpy(), cell["component"].to_numpy().copy()
+    sets = cell["members"].combine_chunks()
+    at = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    shingles, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    inside, sizes, links = np.zeros(len(shingles), bool), np.diff(at), [(ids[:0], ids[:0])]
+    for a, b in _partners(cell, component):
+        own = codes[at[a] : at[a + 1]]
+        inside[own] = True
+        both = np.array([np.count_nonzero(inside[codes[at[k] : at[k + 1]]]) for k in b])
+        inside[own] = False
+        b = b[100 * both >= PERCENT * (sizes[a] + sizes[b] - both)]
+        b = b[np.unique(component[b], return_index=True)[1]]
+        links.append((np.repeat(ids[a], len(b)), ids[b]))
+        component[np.isin(component, component[b])] = component[a]
+    return pa.table({"a": np.concatenate([x for x, _ in links]), "b": np.concatenate([x for _, x in links])})
+
+
+def _links_across(rows: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that meet in the buckets of ``rows``."""
+    cells = _cells(rows).join(sketches.select("id", "sketch"), "id")
+    held = written(cells.groupBy("key", "i", "j").applyInArrow(_with_partner, cells.schema), "near-cells")
+    ids = held.select("id").distinct()
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>")
+    full = held.join(sets, "id").groupBy("key", "i", "j")
+    return written(full.applyInArrow(_joined, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,11 +254,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = written(
-        texts.mapInArrow(_sketch, "id long, n long, sketch binary, keys array<long>"), "near-sketches"
-    )
+    schema = "id long, n long, sketch binary, keys array<long>, sum1 long, sum2 long"
+    sketches = written(texts.mapInArrow(_sketch, schema), "near-sketches")
     some = sketches.where("n > 0 and id is not null")
-    keyed = some.select("id", F.explode("keys").alias("key"))
+    same = ["n", "sum1", "sum2"]
+    copies = some.join(some.groupBy(same).agg(F.min("id").alias("first")), same).where("id > first")
+    copies = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "near-copies")
+    some = some.join(copies, some.id == copies.b, "left_anti")
+
+    keyed = some.select("id", "n", F.posexplode("keys").alias("band", "key"))
     least = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
     pairs = keyed.join(least, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
     best = _estimated(pairs, some).groupBy("b").agg(F.max_by("a", F.struct("score", -F.col("a"))).alias("a"))
@@ -184,13 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stars = written(component_stars(links).withColumnRenamed("v", "id"), "near-stars")
     rows = keyed.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rows = written(_buckets(rows), "near-buckets")
-    large = rows.where(F.col("size") >= LARGE_BUCKET).select("id", "component", "key")
-    second = large.select("id", F.col("key").alias("key2"))
-    twice = large.join(second, "id").where("key < key2")
-    twice = _buckets(twice.select(F.xxhash64("key", "key2").alias("key"), "id", "component"))
-    rest = _across(rows.where(F.col("size") < LARGE_BUCKET)).unionByName(_across(twice)).distinct()
-    links = links.unionByName(_confirmed(_estimated(rest, some), texts))
+    links = links.unionByName(_links_across(rows, some, texts)).unionByName(copies)
 
     stars = component_stars(links).withColumnRenamed("v", "id")
     return (

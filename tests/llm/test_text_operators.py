@@ -82,7 +82,7 @@ def test_near_duplicates(docs):
 
 def test_large_buckets_lose_no_link(docs, monkeypatch):
     want = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
-    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 2)
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == want
 
 
