@@ -9,9 +9,9 @@ registers are about as frequent as the Jaccard similarity.
 1. Documents with equal sets are linked to the least of them, which alone goes on.
 2. Bands of ``BAND`` register values are bucket keys. A pair at the threshold of
    0.75 shares none of the 32 keys with a probability of 5e-6.
-3. In each bucket every document is paired with the least one. The most similar of
-   these partners, by estimate, is compared with it, and what is confirmed is merged
-   into components. Large groups of near copies collapse here without all their
+3. In each bucket every document is paired with the least one. The partner that it
+   shares most buckets with is compared with it, and what is confirmed is merged into
+   components. Large groups of near copies collapse here without all their
    pairs being made.
 4. Buckets in which several components still meet are dealt into cells of bounded
    size. A cell compares the sketches of its documents in memory, each pair in the
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.store import written
@@ -75,20 +75,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sketch[some] = registers(members, np.append(at[:-1][some], at[-1]))
                 digest[0, some] = np.add.reduceat(members, at[:-1][some])
                 digest[1, some] = np.add.reduceat(mix(members + np.uint64(1)), at[:-1][some])
-            bands = sketch.reshape(len(sketch), -1, BAND).astype(np.uint64)
-            keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
-            for k in range(BAND):
-                keys = mix(keys * np.uint64(65537) + bands[:, :, k] + np.uint64(1))
-            keys = pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, last - first),
                     pa.array(sizes, pa.int64()),
                     pa.array([r.tobytes() for r in sketch], pa.binary()),
-                    keys,
                     *(pa.array(d.view(np.int64)) for d in digest),
                 ],
-                names=["id", "n", "sketch", "keys", "sum1", "sum2"],
+                names=["id", "n", "sketch", "sum1", "sum2"],
             )
 
 
@@ -100,8 +94,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), sets], names=["id", "members"])
 
 
-def _likelihood(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray):
-    """The log-likelihood of each pair's registers as a function of the similarity, which has one peak."""
+def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether the similarity that makes a pair's registers likeliest reaches ``LEAST_ESTIMATE``.
+
+    The likelihood has one peak, so it does where the likelihood still rises there.
+    """
     more, less = (a > b).sum(1), (a < b).sum(1)
     same = REGISTERS - more - less
     u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
@@ -109,27 +106,10 @@ def _likelihood(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray):
     def chance(x: np.ndarray) -> np.ndarray:
         return np.clip(-np.log1p(-x * (SCALE - 1) / SCALE) / np.log(SCALE), 1e-12, 1)
 
-    def likelihood(j: np.ndarray | float) -> np.ndarray:
+    def likelihood(j: float) -> np.ndarray:
         up, down = chance(u - v * j), chance(v - u * j)
         return more * np.log(up) + less * np.log(down) + same * np.log(np.clip(1 - up - down, 1e-12, 1))
 
-    return likelihood
-
-
-def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity that makes the observed registers of each pair likeliest."""
-    likelihood = _likelihood(a, b, n_a, n_b)
-    low, high = np.zeros(len(a)), np.minimum(n_a / n_b, n_b / n_a)
-    for _ in range(30):
-        third = (high - low) / 3
-        right = likelihood(low + third) < likelihood(high - third)
-        low, high = np.where(right, low + third, low), np.where(right, high, high - third)
-    return (low + high) / 2
-
-
-def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Whether each pair's estimate reaches ``LEAST_ESTIMATE``: there the likelihood still rises."""
-    likelihood = _likelihood(a, b, n_a, n_b)
     return likelihood(LEAST_ESTIMATE) <= likelihood(LEAST_ESTIMATE + 1e-6)
 
 
@@ -138,29 +118,35 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(batch):
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (2, 3))
             n_a, n_b = (batch.column(c).to_numpy().astype(np.float64) for c in (4, 5))
-            score = estimate(a, b, n_a, n_b)
-            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], names=["a", "b", "score"])
-            yield found.filter(pa.array(score >= LEAST_ESTIMATE))
+            yield batch.select(["a", "b"]).filter(pa.array(likely(a, b, n_a, n_b)))
+
+
+def _sized(n_a: str, n_b: str) -> Column:
+    """Whether two sets are close enough in size to reach the threshold."""
+    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``(a, b, score)`` of the pairs that may be similar enough, by set sizes and sketches."""
+    """The pairs ``(a, b)`` whose sketches say that they may be similar enough."""
     a = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n").alias("n_a"))
     b = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("n").alias("n_b"))
-    sized = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
-    known = pairs.join(a, "a").join(b, "b").where(sized).select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b")
-    return known.mapInArrow(_likely, "a long, b long, score double")
+    known = pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b")
+    return known.mapInArrow(_likely, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = written(pairs.select("a", "b"), "near-likely")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>"), "near-sets")
+    pairs = written(pairs, "near-likely")
+
+    def sets(side: str) -> DataFrame:
+        ids = pairs.select(F.col(side).alias("id")).distinct()
+        found = texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>")
+        return found.toDF(side, f"set_{side}")
+
     both = F.size(F.array_intersect("set_a", "set_b"))
     full = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("set_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("members").alias("set_b")), "b")
+        pairs.join(sets("a"), "a")
+        .join(sets("b"), "b")
         .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
     )
     return written(full.where(f"100 * both >= {PERCENT} * (sizes - both)").select("a", "b"), "near-links")
@@ -254,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, n long, sketch binary, keys array<long>, sum1 long, sum2 long"
+    schema = "id long, n long, sketch binary, sum1 long, sum2 long"
     sketches = written(texts.mapInArrow(_sketch, schema), "near-sketches")
     some = sketches.where("n > 0 and id is not null")
     same = ["n", "sum1", "sum2"]
@@ -262,14 +248,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "near-copies")
     some = some.join(copies, some.id == copies.b, "left_anti")
 
-    keyed = some.select("id", "n", F.posexplode("keys").alias("band", "key"))
-    least = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    pairs = keyed.join(least, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    best = _estimated(pairs, some).groupBy("b").agg(F.max_by("a", F.struct("score", -F.col("a"))).alias("a"))
-    links = _confirmed(best, texts)
+    width = 2 * BAND
+    keyed = some.select("id", "n", "sketch", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band")).select(
+        "id", "n", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key")
+    )
+    least = keyed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("least"), F.count(F.lit(1)).alias("size"))
+    shared = written(keyed.join(least.where("size > 1").drop("size"), "key"), "near-buckets")
+    pairs = shared.where("id > least.id").where(_sized("n", "least.n")).groupBy(F.col("id").alias("b"), F.col("least.id").alias("a")).count()
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+    links = _confirmed(_estimated(best, some), texts)
 
     stars = written(component_stars(links).withColumnRenamed("v", "id"), "near-stars")
-    rows = keyed.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = shared.drop("least").join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = links.unionByName(_links_across(rows, some, texts)).unionByName(copies)
 
     stars = component_stars(links).withColumnRenamed("v", "id")
