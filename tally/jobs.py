@@ -12,7 +12,8 @@ in :mod:`tally.plans`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import records as R
@@ -28,6 +29,18 @@ def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
+def _counted(counter: Observation, name: str, rows: DataFrame, condition: Column | bool = True) -> int:
+    """An observed count of the ``rows`` that meet ``condition``.
+
+    When no row is left after filtering, Spark may drop the observed step from the
+    plan and has no metrics to give; the rows are then counted on their own.
+    """
+    try:
+        return int(counter.get[name])
+    except (Py4JJavaError, KeyError):
+        return rows.where(condition if isinstance(condition, Column) else F.lit(condition)).count()
+
+
 def _write_kv(df: DataFrame, key, value, path: str, overwrite: bool, sort: bool = True) -> None:
     lines = df.select(key.alias("_k"), KV.kv_line(key, value).alias("line"))
     KV.write_lines(lines, path, mode=_mode(overwrite), order=["_k"] if sort else ())
@@ -52,7 +65,7 @@ def run_word_count(
     observed = occurrences.observe(counter, F.count(F.lit(1)).alias("input_words"))
     counts = observed.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     _write_kv(counts, F.col("word"), F.col("cnt"), output_path, overwrite)
-    return {"input_words": int(counter.get.get("input_words", 0))}
+    return {"input_words": _counted(counter, "input_words", occurrences)}
 
 
 def run_bigram_count(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> dict:
@@ -77,12 +90,13 @@ def run_top_ten(
     k: int = 10,
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    on_malformed: str = "drop",
 ) -> dict:
     """From stored ``tag<TAB>count`` files, keep one line for each of the ``k``
     largest distinct counts, written in descending count order as one file.
 
     Returns ``{"malformed_lines": n}``; malformed lines are written to
-    ``quarantine_path`` when given.
+    ``quarantine_path`` when given. ``on_malformed="fail"`` stops at a bad count.
     """
     lines = KV.read_lines(spark, counts_path).withColumn("source_file", F.input_file_name())
     lines = lines.withColumn("line_no", F.lit(None).cast("long"))
@@ -90,7 +104,7 @@ def run_top_ten(
     malformed = rejects.count()
     if quarantine_path:
         rejects.write.mode(_mode(overwrite)).parquet(quarantine_path)
-    top = P.top_ten_hashtags(lines.select("line"), k)
+    top = P.top_ten_hashtags(lines.select("line"), k, on_malformed)
     top.select("cnt", "line").coalesce(1).sortWithinPartitions(F.desc("cnt")).select("line").write.mode(_mode(overwrite)).text(
         output_path
     )
@@ -125,22 +139,29 @@ def run_extreme_days(
     quarantine_path: str | None = None,
     hot: float = 35.0,
     cold: float = 10.0,
+    one_per_day: bool = False,
+    on_malformed: str = "drop",
 ) -> dict:
     """Write ``kind day<TAB>temp`` lines for hot and cold readings, replacing any
     earlier output. Returns ``{"malformed_lines": n}``; malformed lines go to
-    ``quarantine_path`` when given."""
+    ``quarantine_path`` when given, or stop the job with ``on_malformed="fail"``.
+    With ``one_per_day`` only the most extreme value per kind and day is written."""
     lines = KV.read_lines(spark, input_path)
     parsed = R.parse_weather(lines)
+    malformed = F.col("status").isin("short", "not_number")
     counter = Observation("weather")
-    parsed = parsed.observe(counter, F.count_if(F.col("status").isin("short", "not_number")).alias("malformed_lines"))
-    readings = parsed.where(F.col("status") == "ok").select("day", "t_max", "t_min")
-    events = R.threshold_events(readings, hot=hot, cold=cold)
+    parsed = parsed.observe(counter, F.count_if(malformed).alias("malformed_lines"))
+    lines_with_text = parsed.where(F.col("status") != "empty")
+    readings = R.valid_records(lines_with_text, F.col("status") == "ok", on_malformed, "weather line")
+    events = R.threshold_events(readings.select("day", "t_max", "t_min"), hot=hot, cold=cold)
+    if one_per_day:
+        events = R.most_extreme_per_day(events)
     key = F.concat_ws(" ", "kind", "day")
     out = events.select(KV.kv_line(key, KV.java_float_text(F.col("temp"))).alias("line"))
     KV.write_lines(out, output_path, mode="overwrite")
     if quarantine_path:
         R.weather_malformed(lines).write.mode("overwrite").parquet(quarantine_path)
-    return {"malformed_lines": int(counter.get.get("malformed_lines", 0))}
+    return {"malformed_lines": _counted(counter, "malformed_lines", R.parse_weather(lines), malformed)}
 
 
 def run_sales_per_country(
@@ -149,9 +170,11 @@ def run_sales_per_country(
     output_path: str,
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    on_malformed: str = "drop",
 ) -> dict:
     """Count sales records per raw country field. Returns ``{"malformed_lines": n}``;
-    lines under eight fields go to ``quarantine_path`` when given."""
+    lines under eight fields go to ``quarantine_path`` when given, or stop the job
+    with ``on_malformed="fail"``."""
     lines = KV.read_lines(spark, input_path)
     if quarantine_path:
         R.parse_sales(lines).where(F.col("fields") < 8).select("line", "fields").write.mode(
@@ -160,9 +183,10 @@ def run_sales_per_country(
     parsed = R.parse_sales(lines)
     counter = Observation("sales")
     parsed = parsed.observe(counter, F.count_if(F.col("fields") < 8).alias("malformed_lines"))
-    counts = parsed.where(F.col("fields") >= 8).groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))
+    valid = R.valid_records(parsed, F.col("fields") >= 8, on_malformed, "sales line")
+    counts = valid.groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))
     _write_kv(counts, F.col("country"), F.col("cnt"), output_path, overwrite)
-    return {"malformed_lines": int(counter.get.get("malformed_lines", 0))}
+    return {"malformed_lines": _counted(counter, "malformed_lines", R.parse_sales(lines), F.col("fields") < 8)}
 
 
 def run_unique_listeners(
@@ -176,4 +200,4 @@ def run_unique_listeners(
     counts = parsed.where("valid").groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
     lines = counts.select("track_id", KV.kv_line(F.col("track_id").cast("string"), F.col("listeners")).alias("line"))
     KV.write_lines(lines, output_path, mode=_mode(overwrite), order=["track_id"], single_file=single_file)
-    return {"invalid_records": int(counter.get.get("invalid_records", 0))}
+    return {"invalid_records": _counted(counter, "invalid_records", R.parse_listens(KV.read_lines(spark, input_path)), ~F.col("valid"))}

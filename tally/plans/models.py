@@ -83,15 +83,15 @@ def sentiment_classifier(
 
 
 def hashtag_topic_clusters(
-    posts: DataFrame, k: int = 12, dims: int = 256, min_lines: int = 3, top_terms: int = 5, seed: int = 11
+    posts: DataFrame, k: int = 12, dims: int = 256, top_terms: int = 5, seed: int = 11
 ) -> DataFrame:
     """Cluster hashtags by the words of the lines carrying them.
 
     Each hashtag's profile is the count of its lines' non-tag words hashed into
     ``dims`` buckets, aggregated per (hashtag, bucket) so a popular tag never
     gathers its words in one place. Profiles are L2-normalised and clustered
-    with k-means (cosine-like). Tags on fewer than ``min_lines`` lines get no
-    cluster. Returns ``(hashtag, lines, cluster, cluster_terms)`` where
+    with k-means (cosine-like); a tag without such words has an empty profile.
+    Returns ``(hashtag, lines, cluster, cluster_terms)`` where
     ``cluster_terms`` are the most frequent words of the cluster.
     """
     lines = H.post_lines(posts, keep=())
@@ -112,14 +112,13 @@ def hashtag_topic_clusters(
     )
     # At most ``dims`` entries per hashtag: a bounded per-group list.
     profile = cells.groupBy("hashtag").agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("m"))
-    dense = profile.select(
+    dense = support.join(profile, "hashtag", "left").select(
         "hashtag",
         array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))).alias("raw"),
     )
-    eligible = dense.join(support.where(F.col("lines") >= min_lines), "hashtag")
     # Profiles are computed once and read back by every k-means pass.
     work_root(posts.sparkSession)
-    vecs = Normalizer(inputCol="raw", outputCol="features").transform(eligible).checkpoint()
+    vecs = Normalizer(inputCol="raw", outputCol="features").transform(dense).checkpoint()
     n_tags = vecs.count()
     if n_tags == 0:
         return support.select("hashtag", "lines", F.lit(None).cast("int").alias("cluster"),

@@ -101,3 +101,23 @@ def test_bigram_runner(spark, sf001, folders, tmp_path):
     jobs.run_bigram_count(spark, folders["text_lines"], out)
     want = text.bigram_count(spark, sf001).collect()
     assert kv(spark, out) == sorted(f"{r['w1']}\t\t+{r['w2']}\t{r['cnt']}" for r in want)
+
+
+def test_runners_stop_on_malformed_lines_when_asked(spark, tmp_path):
+    # Short and broken lines made up for the test.
+    for name, run, line in (
+        ("sales", jobs.run_sales_per_country, "a,b,c"),
+        ("weather", jobs.run_extreme_days, "short"),
+        ("counts", jobs.run_top_ten, "#tag\tmany"),
+    ):
+        source = str(tmp_path / name)
+        spark.createDataFrame([(line,)], "value string").write.text(source)
+        assert run(spark, source, str(tmp_path / f"{name}-drop"))["malformed_lines"] == 1
+        with pytest.raises(Exception, match="malformed"):
+            run(spark, source, str(tmp_path / f"{name}-fail"), on_malformed="fail")
+
+
+def test_extreme_days_runner_one_per_day(spark, sf001, folders, tmp_path):
+    out = str(tmp_path / "days")
+    jobs.run_extreme_days(spark, folders["weather_lines"], out, one_per_day=True)
+    assert len(kv(spark, out)) == records.extreme_days_one_per_day(spark, sf001).count()

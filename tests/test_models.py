@@ -39,7 +39,7 @@ def test_classifier_beats_majority_on_held_out_lines(spark, sf001):
     assert scored.count() == Q.post_lines(spark, sf001).count()
 
 
-def test_topic_clusters_cover_supported_tags(spark, sf001):
+def test_topic_clusters_cover_all_tags(spark, sf001):
     support = Counter()
     for r in read_table(spark, sf001, "posts", "text").collect():
         if r["text"] is None:
@@ -50,9 +50,17 @@ def test_topic_clusters_cover_supported_tags(spark, sf001):
     rows = Q.hashtag_topic_clusters(spark, sf001).collect()
     assert {r["hashtag"]: r["lines"] for r in rows} == dict(support)
     for r in rows:
-        assert (r["cluster"] is not None) == (r["lines"] >= 3)
-        if r["cluster"] is not None:
-            assert 1 <= len(r["cluster_terms"]) <= 5
+        assert r["cluster"] is not None
+        assert len(r["cluster_terms"] or []) <= 5
+
+
+def test_topic_clusters_separate_topics(spark):
+    # Posts on two topics, made up for the test; some tags stand on one line only.
+    texts = [f"#sea{i} boat wave sail harbour" for i in range(6)] + [f"#bread{i} flour oven yeast dough" for i in range(6)]
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "post_id long, text string")
+    found = {r["hashtag"]: r["cluster"] for r in M.hashtag_topic_clusters(posts, k=2).collect()}
+    sea, bread = ({c for tag, c in found.items() if tag.startswith(name)} for name in ("#sea", "#bread"))
+    assert len(found) == 12 and len(sea) == len(bread) == 1 and sea != bread
 
 
 def test_trend_bursts_match_hourly_counts(spark, sf001):
