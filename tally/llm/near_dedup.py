@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.store import written
@@ -40,12 +40,16 @@ from tally.operators.graph import component_stars
 PERCENT = 75
 REGISTERS = 128
 BAND = 4
+#: A power of two; a bucket key holds the number of its band in its lowest bits.
+BANDS = REGISTERS // BAND
 SCALE, RATE, TOP = 1.001, 20.0, 65535
 #: Pairs estimated below this, over five standard errors under the threshold, are not compared.
 LEAST_ESTIMATE = 0.55
 #: About the most documents, and shingles of documents, that a block of a bucket holds.
 BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 2_000_000
+#: Bits of the table that rows are tested against before a join on ids; it takes 4 MB at most.
+FILTER_BITS = 1 << 24
 
 _draw = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _draw.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,9 +125,23 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(likely(a, b, n_a, n_b)))
 
 
-def _sized(n_a: str, n_b: str) -> Column:
-    """Whether two sets are close enough in size to reach the threshold."""
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT
+def _rows_of(ids: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``id`` is among the distinct ``ids``.
+
+    A broadcast table of ``FILTER_BITS`` bits, whatever the number of ids, keeps most
+    other rows out of the shuffle; the join on ids drops the rest. That is an inner
+    join because Spark would move a semi join before the test.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int")
+    words = ids.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    near = table.select("*", word).join(F.broadcast(words), "word").where(F.getbit("bits", bit) == 1)
+    return near.select(*table.columns).join(ids, "id")
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, members)``: the full shingle sets of the documents ``ids``."""
+    return _rows_of(ids, texts).mapInArrow(_sets, "id long, members array<long>")
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -140,8 +158,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def sets(side: str) -> DataFrame:
         ids = pairs.select(F.col(side).alias("id")).distinct()
-        found = texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>")
-        return found.toDF(side, f"set_{side}")
+        return _sets_of(ids, texts).toDF(side, f"set_{side}")
 
     both = F.size(F.array_intersect("set_a", "set_b"))
     full = (
@@ -224,8 +241,7 @@ def _links_across(rows: DataFrame, sketches: DataFrame, texts: DataFrame) -> Dat
     cells = _cells(rows).join(sketches.select("id", "sketch"), "id")
     held = written(cells.groupBy("key", "i", "j").applyInArrow(_with_partner, cells.schema), "near-cells")
     ids = held.select("id").distinct()
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>")
-    full = held.join(sets, "id").groupBy("key", "i", "j")
+    full = held.join(_sets_of(ids, texts), "id").groupBy("key", "i", "j")
     return written(full.applyInArrow(_joined, "a long, b long"), "near-links")
 
 
@@ -244,22 +260,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = written(texts.mapInArrow(_sketch, schema), "near-sketches")
     some = sketches.where("n > 0 and id is not null")
     same = ["n", "sum1", "sum2"]
-    copies = some.join(some.groupBy(same).agg(F.min("id").alias("first")), same).where("id > first")
+    first = written(some.groupBy(*same, "sketch").agg(F.min("id").alias("first")), "near-distinct")
+    copies = some.select("id", *same).join(first.select("first", *same), same).where("id > first")
     copies = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "near-copies")
-    some = some.join(copies, some.id == copies.b, "left_anti")
+    some = first.select(F.col("first").alias("id"), "n", "sketch")
 
-    width = 2 * BAND
-    keyed = some.select("id", "n", "sketch", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band")).select(
-        "id", "n", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key")
-    )
-    least = keyed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("least"), F.count(F.lit(1)).alias("size"))
+    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    values = F.substring("sketch", F.col("band") * 2 * BAND + 1, F.lit(2 * BAND))
+    key = F.shiftleft(F.xxhash64(values), BANDS.bit_length() - 1).bitwiseOR(F.col("band").cast("long"))
+    keyed = some.select("id", "n", "sketch", band).select("id", "n", key.alias("key"))
+    least = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("size"))
     shared = written(keyed.join(least.where("size > 1").drop("size"), "key"), "near-buckets")
-    pairs = shared.where("id > least.id").where(_sized("n", "least.n")).groupBy(F.col("id").alias("b"), F.col("least.id").alias("a")).count()
+    some = written(_rows_of(shared.select("id").distinct(), some), "near-shared")
+    pairs = shared.where("id > least").groupBy(F.col("id").alias("b"), F.col("least").alias("a")).count()
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
     links = _confirmed(_estimated(best, some), texts)
 
     stars = written(component_stars(links).withColumnRenamed("v", "id"), "near-stars")
-    rows = shared.drop("least").join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = shared.select("key", F.pmod("key", F.lit(BANDS)).alias("band"), "id", "n")
+    rows = shared.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = links.unionByName(_links_across(rows, some, texts)).unionByName(copies)
 
     stars = component_stars(links).withColumnRenamed("v", "id")
