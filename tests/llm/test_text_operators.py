@@ -80,6 +80,15 @@ def test_near_duplicates(docs):
     }
 
 
+@pytest.mark.parametrize("bits", [64, near_dedup.FILTER_BITS])
+def test_rows_of_ids_are_exact_when_the_bit_table_is_full(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_dedup, "FILTER_BITS", bits)
+    ids = spark.range(-300, 300, 3)
+    table = spark.range(-500, 500).selectExpr("id", "cast(id as string) as text")
+    got = sorted(r.id for r in near_dedup._rows_of(ids, table).collect())
+    assert got == list(range(-300, 300, 3))
+
+
 def test_large_buckets_lose_no_link(docs, monkeypatch):
     want = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 2)
