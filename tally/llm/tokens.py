@@ -81,12 +81,12 @@ class WordEncoder:
         return np.insert(flat[taken], bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def text_runs(texts: pa.Array):
-    """Slices of an Arrow string array of about ``RUN_BYTES`` bytes, with their first row."""
+def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES):
+    """Slices of an Arrow string array of about ``run_bytes`` bytes, with their first row."""
     sizes = np.concatenate([[0], np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False))])
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + RUN_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + run_bytes, "right")) - 1)
         yield first, texts.slice(first, last - first)
         pa.default_memory_pool().release_unused()  # else each run's arrays stay with the worker
         first = last
