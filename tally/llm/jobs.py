@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, sharding, token_files, vector_links, warc
+from tally.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, sharding, token_files, vector_links, vector_search, warc
 from tally.session import new_work_dir
 from tally.sources.tables import read_table
 
@@ -116,3 +116,9 @@ def packed_sequences(spark: SparkSession, base_dir: str, end_id: int = 1) -> Dat
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    found = vector_search.nearest_vectors(read_table(spark, base_dir, "embeddings", "vec_id", "embedding"))
+    return found.select("query_id", "rank", "vec_id", "score")
