@@ -9,7 +9,7 @@ building one in-memory set. The approximate variant uses HyperLogLog++ sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators import records as R
@@ -141,6 +141,26 @@ def station_monthly_extremes(lines: DataFrame) -> DataFrame:
     )
 
 
+def hot_cold_spells(lines: DataFrame, hot: float = 35.0, cold: float = 10.0) -> DataFrame:
+    """``(station, kind, first_day, last_day, days, temp)``: unbroken runs of hot or cold days.
+
+    A date counts once however many readings it has, with the most extreme one; a day
+    field that is no calendar date gives none. The runs of a station are found in order
+    of date, so a group holds at most one row for each of its dates.
+    """
+    date = F.when(F.col("day").rlike(r"\A[0-9]{8}\z"), F.regexp_replace("day", r"(....)(..)(..)", "$1-$2-$3").try_cast("date"))
+    readings = R.weather_readings(lines).select("station", date.alias("day"), "t_max", "t_min").where("day IS NOT NULL")
+    events = R.threshold_events(readings, ["station", "day"], hot, cold)
+    most = F.when(F.col("kind") == R.HOT, F.max("temp")).otherwise(F.min("temp"))
+    days = events.groupBy("station", "kind", "day").agg(most.alias("temp"))
+    # dates of a run are as far apart as their places in the station's list of dates
+    place = F.row_number().over(Window.partitionBy("station", "kind").orderBy("day"))
+    runs = days.withColumn("start", F.date_sub("day", place)).groupBy("station", "kind", "start")
+    return runs.agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"), most.alias("temp")
+    ).drop("start")
+
+
 # ------------------------------------------------------------------- sales
 
 

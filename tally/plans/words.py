@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import text as T
 from tally.operators import text as X
 from tally.operators.aggregates import count_by
 from tally.operators.ordering import top_k, top_k_per_group
+from tally.session import work_root
 
 
 def prepare_lines(
@@ -140,3 +141,36 @@ def token_count_quantiles(
             )
         )
     ).select(F.col("quantile").cast("double"), F.col("n_tokens").cast("long"))
+
+
+def _with_total(pairs: DataFrame, word: str, total: str, kinds: int) -> DataFrame:
+    """Add the occurrences of all pairs that have the same ``word``.
+
+    Words with over a thousandth of the distinct pairs, a thousand at most, are joined by
+    broadcast, so that none of them gathers its pairs in one task.
+    """
+    totals = pairs.groupBy(word).agg(F.sum("cnt").alias(total), F.count(F.lit(1)).alias("_kinds"))
+    hot = F.broadcast(totals.where(F.col("_kinds") * 1000 > kinds).drop("_kinds"))
+    rest = pairs.join(hot, word, "left_anti").join(totals.drop("_kinds"), word)
+    return pairs.join(hot, word).unionByName(rest)
+
+
+def bigram_associations(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``(w1, w2, cnt, expected, score)``: how strongly adjacent tokens belong together.
+
+    ``expected`` is what chance would give a pair from the occurrences of its tokens;
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table, which is high
+    for pairs much rarer than chance too.
+    """
+    work_root(lines.sparkSession)
+    pairs = bigram_count(lines, col).checkpoint()
+    n, kinds = pairs.agg(F.sum("cnt"), F.count(F.lit(1))).first()
+    n = F.lit(float(n or 0))
+    both = _with_total(_with_total(pairs, "w1", "r", kinds), "w2", "c", kinds)
+    cnt, r, c = (F.col(x).cast("double") for x in ("cnt", "r", "c"))
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen / (row * column / n))).otherwise(0.0)
+
+    score = cell(cnt, r, c) + cell(r - cnt, r, n - c) + cell(c - cnt, n - r, c) + cell(n - r - c + cnt, n - r, n - c)
+    return both.select("w1", "w2", "cnt", (r * c / n).alias("expected"), (2 * score).alias("score"))

@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import records as R
 from tally.operators.ordering import with_row_number
+from tally.plans import listening as L
 from tally.plans import records as P
+from tally.plans import sales_table as ST
 from tally.session import new_work_dir
 from tally.sources import kv_text as KV
 from tally.sources.tables import COUNT_LINES, LISTEN_LOG, SALES_CSV, WEATHER_LINES, read_table
@@ -185,3 +188,34 @@ def count_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_ten_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """From stored counts, one line for each of the ten largest distinct counts."""
     return P.top_ten_hashtags(_counts(spark, base_dir))
+
+
+# ------------------------------------------------- listeners, spells, sales table
+
+
+def similar_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tracks whose listeners overlap most with each track's own."""
+    return L.similar_tracks(_log(spark, base_dir))
+
+
+def track_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten tracks for every user, learned from the play log, that the user hasn't played."""
+    log = _log(spark, base_dir, "source_file", "line_no", "line").distinct()
+    return L.recommend_tracks(R.valid_listens(log).select("user_id", "track_id"))
+
+
+def listener_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listeners of each track, and those who came back to it on another day."""
+    return L.listener_retention(_log(spark, base_dir, "received_at", "line"))
+
+
+def hot_cold_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's unbroken runs of hot and of cold days."""
+    return P.hot_cold_spells(_weather(spark, base_dir))
+
+
+def sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales files loaded into a typed table stored by day of sale, read back."""
+    table, rejected = new_work_dir(spark, "sales"), new_work_dir(spark, "sales_rejected")
+    ST.load_sales(_sales(spark, base_dir, "source_file", "line_no", "line"), table, rejected)
+    return ST.read_sales(spark, table).drop("sold_on")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import text as X
+from tally.plans import word_index as WI
 from tally.plans import words as W
 from tally.session import new_work_dir
 from tally.sources import kv_text as KV
@@ -124,3 +125,15 @@ def bigram_count_kv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "bigram_count_kv")
     KV.write_lines(lines, out, order=["key"])
     return KV.read_lines(spark, out)
+
+
+def bigram_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-likelihood scores of adjacent tokens, to tell set phrases from frequent pairs."""
+    return W.bigram_associations(_lines(spark, base_dir))
+
+
+def word_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inverted index of the text files, stored for lookups by word and read back."""
+    out = new_work_dir(spark, "word_index")
+    WI.write_index(_lines(spark, base_dir, "source_file", "line_no", "line"), out)
+    return WI.read_index(spark, out)
