@@ -73,56 +73,51 @@ def carried_tag_sums(
     records: DataFrame,
     group: str,
     order: Sequence[str],
-    chunk: Column,
+    chunks: Sequence[Column],
     tags_col: str = "tags",
     measures: Sequence[str] = ("diff", "n_tokens"),
 ) -> DataFrame:
     """Per (group, hashtag): the sums of ``measures`` over every record of the
     group from the tag's first mention to the group's end.
 
-    ``order`` must be unique within a group and ``chunk`` a coarse key that never
-    decreases along ``order`` (for example the posting second). The suffix sums
-    are split in two levels so that no task ever holds a whole group:
+    ``order`` must be unique within a group. ``chunks`` are coarse keys, the coarsest
+    first, each of which never decreases along ``order`` within the one before (for
+    example the posting day and the second). They keep a group out of any one task:
 
-    1. within each (group, chunk), a running suffix sum over the records;
-    2. over the chunk totals of a group (one row per chunk), the sum of the
-       chunks after each chunk.
+    1. within each finest chunk, a running suffix sum over the records;
+    2. for each level, the sum of the chunks that come later in the same coarser
+       chunk, over one row per chunk.
 
-    A tag's credit is its first-mention record's in-chunk suffix plus the totals
-    of the later chunks.
+    A tag's credit is the in-chunk suffix at its first mention plus what comes later on
+    every level.
     """
-    ok = F.struct(*order)
-    recs = records.select(group, chunk.alias("_chunk"), ok.alias("_ok"), tags_col, *measures)
-    in_chunk = Window.partitionBy(group, "_chunk").orderBy(F.desc("_ok")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    keys = [f"_chunk{i}" for i in range(len(chunks))]
+    recs = records.select(
+        group, *[c.alias(k) for c, k in zip(chunks, keys)], F.struct(*order).alias("_ok"), tags_col, *measures
     )
+    to_end = Window.unboundedPreceding, Window.currentRow
+    in_chunk = Window.partitionBy(group, *keys).orderBy(F.desc("_ok")).rowsBetween(*to_end)
     suffix = recs.select(
-        group,
-        "_chunk",
-        "_ok",
-        tags_col,
-        *[F.sum(m).over(in_chunk).alias(f"_s_{m}") for m in measures],
-    )
-    # A chunk's total is the in-chunk suffix sum at its earliest record; taking it
-    # from the windowed rows reuses their partitioning instead of re-reading input.
-    earliest = F.min_by(F.struct(*[f"_s_{m}" for m in measures]), F.col("_ok"))
-    chunk_totals = suffix.groupBy(group, "_chunk").agg(earliest.alias("_e")).select(
-        group, "_chunk", *[F.col(f"_e._s_{m}").alias(f"_t_{m}") for m in measures]
-    )
-    later = Window.partitionBy(group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    after = chunk_totals.select(
-        group,
-        "_chunk",
-        *[F.coalesce(F.sum(f"_t_{m}").over(later), F.lit(0)).alias(f"_a_{m}") for m in measures],
+        group, *keys, "_ok", tags_col, *[F.sum(m).over(in_chunk).alias(f"_s_{m}") for m in measures]
     )
     first = (
-        suffix.select(group, "_chunk", "_ok", F.explode(F.array_distinct(tags_col)).alias("hashtag"),
-                      *[f"_s_{m}" for m in measures])
+        suffix.select(group, *keys, "_ok", F.explode(F.array_distinct(tags_col)).alias("hashtag"), *[f"_s_{m}" for m in measures])
         .groupBy(group, "hashtag")
-        .agg(F.min_by(F.struct("_chunk", *[f"_s_{m}" for m in measures]), F.col("_ok")).alias("_f"))
-        .select(group, "hashtag", F.col("_f._chunk").alias("_chunk"),
-                *[F.col(f"_f._s_{m}").alias(f"_s_{m}") for m in measures])
-    )
-    return first.join(after, [group, "_chunk"]).select(
-        group, "hashtag", *[(F.col(f"_s_{m}") + F.col(f"_a_{m}")).alias(m) for m in measures]
+        .agg(F.min_by(F.struct(*keys, *[F.col(f"_s_{m}").alias(m) for m in measures]), F.col("_ok")).alias("_f"))
+        .select(group, "hashtag", "_f.*")
     )
+    # A chunk's total is the in-chunk suffix sum at its earliest record; taking it
+    # from the windowed rows reuses their partitioning instead of re-reading input.
+    earliest = F.min_by(F.struct(*[F.col(f"_s_{m}").alias(m) for m in measures]), F.col("_ok"))
+    totals = suffix.groupBy(group, *keys).agg(earliest.alias("_e")).select(group, *keys, "_e.*")
+    for level in reversed(range(len(keys))):
+        outer = [group, *keys[:level]]
+        later = Window.partitionBy(*outer).orderBy(F.desc(keys[level])).rowsBetween(Window.unboundedPreceding, -1)
+        after = totals.select(
+            *outer, keys[level], *[F.coalesce(F.sum(m).over(later), F.lit(0)).alias(f"_a_{m}") for m in measures]
+        )
+        first = first.join(after, [*outer, keys[level]]).select(
+            group, "hashtag", *keys[:level], *[(F.col(m) + F.col(f"_a_{m}")).alias(m) for m in measures]
+        )
+        totals = totals.groupBy(*outer).agg(*[F.sum(m).alias(m) for m in measures])
+    return first

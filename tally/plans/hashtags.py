@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import text as T
@@ -214,6 +214,37 @@ def hashtag_sentiment(
     return S.tag_ratio(recs)
 
 
+def hashtag_day_use(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:
+    """``(day, hashtag, cnt, authors, sentiment, rank)``: each UTC posting day's use of hashtags.
+
+    ``rank`` is one more than the day's hashtags with a greater count. It comes from the
+    day's distinct counts, which are few, so that no task orders all hashtags of a day.
+    """
+    lines = scored_lines(posts, lexicon, col, keep=["author_id", "posted_at"])
+    lines = lines.select(utc_day("posted_at").alias("day"), "author_id", "diff", "n_tokens", T.hashtags_in_text("line").alias("tags"))
+    # every mention counts, but a line's words count once for each tag
+    none = F.lit(0).cast("long")
+    mention = F.transform("tags", lambda t: F.struct(t.alias("hashtag"), F.lit(1).alias("n"), none.alias("diff"), none.alias("tokens")))
+    once = F.transform(
+        F.array_distinct("tags"),
+        lambda t: F.struct(t.alias("hashtag"), F.lit(0).alias("n"), F.col("diff").alias("diff"), F.col("n_tokens").alias("tokens")),
+    )
+    use = (
+        lines.where(F.size("tags") > 0)
+        .select("day", "author_id", F.inline(F.concat(mention, once)))
+        .groupBy("day", "hashtag")
+        .agg(
+            F.sum("n").alias("cnt"),
+            F.count_distinct("author_id").alias("authors"),
+            F.try_divide(F.sum("diff").cast("double"), F.sum("tokens").cast("double")).alias("sentiment"),
+        )
+    )
+    counts = use.groupBy("day", "cnt").agg(F.count(F.lit(1)).alias("tags"))
+    greater = Window.partitionBy("day").orderBy(F.desc("cnt")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("day", "cnt", (1 + F.coalesce(F.sum("tags").over(greater), F.lit(0))).alias("rank"))
+    return use.join(ranks, ["day", "cnt"]).select("day", "hashtag", "cnt", "authors", "sentiment", "rank")
+
+
 def hashtag_sentiment_latest(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:
     """Sentiment over the current version of each post."""
     current = S.latest_versions(posts.select("post_id", "ingested_at", col))
@@ -225,7 +256,7 @@ def hashtag_sentiment_carry(posts: DataFrame, lexicon: DataFrame, col: str = "te
     first mention on (identical rows counted once).
 
     Records are lines ordered by (posted_at, post_id, ingested_at, line_no)
-    within a thread; suffix sums are computed in posting-second chunks so that a
+    within a thread; suffix sums are computed by posting day and second so that a
     very long thread is spread over many tasks.
     """
     # Copies of a delivery are identical rows, so a plain distinct (a hash
@@ -234,16 +265,28 @@ def hashtag_sentiment_carry(posts: DataFrame, lexicon: DataFrame, col: str = "te
     recs = scored_lines(
         distinct_posts, lexicon, col, keep=["thread_id", "post_id", "posted_at", "ingested_at"]
     ).withColumn("tags", S.distinct_line_tags("line"))
-    chunk = F.floor(F.unix_micros("posted_at") / F.lit(1_000_000))
+    second = F.floor(F.unix_micros("posted_at") / F.lit(1_000_000))
     credited = S.carried_tag_sums(
         recs,
         group="thread_id",
         order=["posted_at", "post_id", "ingested_at", "line_no"],
-        chunk=chunk,
+        chunks=[utc_day("posted_at"), second],
     )
     return ratio_by(credited, ["hashtag"], "diff", "n_tokens", "sentiment")
 
 
+def hashtag_sentiment_carry_files(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sentiment where a tag is credited with every line of its file from its first mention on.
+
+    ``lines`` comes from :func:`tally.sources.kv_text.read_lines_in_order`. A file of any
+    length is worked on in parallel, split by split, with the result of reading it whole.
+    """
+    recs = score_records(lines, "line", lexicon).withColumn("tags", S.distinct_line_tags("line"))
+    stretch = F.floor(F.col("place") / F.lit(4096))
+    credited = S.carried_tag_sums(recs, group="source_file", order=["split_start", "place"], chunks=[F.col("split_start"), stretch])
+    return ratio_by(credited, ["hashtag"], "diff", "n_tokens", "sentiment")
+
+
 def author_sentiment(posts: DataFrame, lexicon: DataFrame, col: str = "text") -> DataFrame:
     """``(author_id, sentiment, records)`` over all lines of each author."""
     recs = scored_lines(posts, lexicon, col, keep=["author_id", "post_id", "ingested_at"])

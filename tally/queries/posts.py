@@ -207,3 +207,12 @@ def hashtag_trend_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     from tally.plans.models import hashtag_trend_bursts as bursts
 
     return bursts(_posts(spark, base_dir, "posted_at", "text"))
+
+
+def hashtag_sentiment_carry_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carried-tag sentiment over text files: the posts of each day of arrival are written
+    as one file, which is then scored by its own line order."""
+    arrived = _posts(spark, base_dir, "post_id", "ingested_at", "text").withColumn("day", H.utc_day("ingested_at"))
+    out = new_work_dir(spark, "post_files")
+    KV.write_texts_by_group(arrived, out, "day", ["ingested_at", "post_id"])
+    return H.hashtag_sentiment_carry_files(KV.read_lines_in_order(spark, out), _lexicon(spark, base_dir))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import split_lines
+
 
 def kv_line(key: Column, value: Column) -> Column:
     """``key<TAB>value``; the value alone when the key is null."""
@@ -31,6 +33,16 @@ def java_double_text(x: Column) -> Column:
     return x.cast("double").cast("string")
 
 
+def in_file_order(lines: DataFrame, order: Sequence[Column | str] = (), single_file: bool = False) -> DataFrame:
+    """Rows sorted across partitions, which become files, or in a single one."""
+    if not single_file:
+        return lines.orderBy(*order) if order else lines
+    # Sorted inside the one partition, as joining sorted ones keeps no order. A plain
+    # coalesce would also pull what comes before, such as an aggregation, into one task.
+    lines = lines.repartition(1)
+    return lines.sortWithinPartitions(*order) if order else lines
+
+
 def write_lines(
     lines: DataFrame,
     path: str,
@@ -43,14 +55,7 @@ def write_lines(
     ``order`` sorts the lines across the part files (range partitioning, so the
     sort itself stays parallel); ``single_file`` also funnels them into one file.
     """
-    out = lines.select("line")
-    if single_file:
-        # sorted inside the one partition: joining sorted ones keeps no order
-        lines = lines.coalesce(1)
-        out = (lines.sortWithinPartitions(*order) if order else lines).select("line")
-    elif order:
-        out = lines.orderBy(*order).select("line")
-    out.write.mode(mode).text(path)
+    in_file_order(lines, order, single_file).select("line").write.mode(mode).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +64,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """``(source_file, split_start, place, line)`` of text files of any size.
+
+    Within a file, lines follow each other by ``split_start``, the byte at which the
+    part of the file begins that a task read, then by ``place``. Large files are read by
+    many tasks, and no line is counted or moved to find the order.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
+def write_texts_by_group(texts: DataFrame, path: str, group: str, order: Sequence[Column | str]) -> None:
+    """Write ``text`` cells as text files, one for each value of ``group``, in ``order``.
+
+    Every cell takes as many lines as it has, whatever its line breaks were; null cells
+    take none.
+    """
+    one_break = F.concat_ws("\n", split_lines("text"))
+    rows = texts.where("text IS NOT NULL").withColumn("text", one_break).repartition(group).sortWithinPartitions(group, *order)
+    rows.select(group, "text").write.partitionBy(group).text(path)
+
+
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """``(source_file, line_no, line)`` of text files, line numbers from 1.
 

@@ -25,7 +25,7 @@ def exchanges(df) -> int:
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 # Every table job except those that write files, train models or iterate.
-SKIP = {"post_sentiment_classifier", "hashtag_topic_clusters", "hashtag_cooccurrence_components"}
+SKIP = {"track_recommendations", "post_sentiment_classifier", "hashtag_topic_clusters", "hashtag_cooccurrence_components"}
 JOBS = [
     (m, n)
     for m in (text, posts, records)
@@ -86,8 +86,9 @@ def test_carried_tag_window_splits_threads_into_chunks(spark, sf001):
     import re
 
     plan = plan_text(posts.hashtag_sentiment_carry(spark, sf001))
-    # The record-level suffix sums are partitioned by (thread, posting second).
-    assert re.search(r"hashpartitioning\(thread_id#\d+L?, _chunk#\d+L?", plan), plan
+    # The record-level suffix sums are partitioned by (thread, day, second), the seconds' totals by (thread, day).
+    assert re.search(r"hashpartitioning\(thread_id#\d+L?, _chunk0#\d+L?, _chunk1#\d+L?", plan), plan
+    assert re.search(r"Window \[sum\([^)]*\) windowspecdefinition\(thread_id#\d+L?, _chunk0#\d+L?, _chunk1#\d+L? DESC", plan), plan
 
 
 def test_global_top_k_keeps_k_per_task(spark, sf001):
