@@ -8,8 +8,8 @@ together with numpy.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words of plain Latin letters, which form a single pre-token, with the marks that may follow.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Words of Latin letters, which form one pre-token, and the signs that may follow, which form another.
+PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
 #: Words whose ids a worker keeps for later batches; when full, it starts afresh.
 KEPT_WORDS = 250_000
 #: Bytes of text worked on at once.
@@ -40,26 +40,36 @@ class WordEncoder:
         letters = [chr(c) for c in (*range(97, 123), *range(0xDF, 0x100)) if c != 0xF7]
         self.shown = str.maketrans({c: one.pre_tokenize_str(c)[0][0] for c in letters})
         self.kept: dict[str, list[int]] = {}
-        self.marks = {m: self.whole.encode(m, add_special_tokens=False).ids for m in ".,"} | {"": []}
 
-    def _words(self, words: list[str]) -> list[list[int]]:
+    def _pre_tokens(self, words: pa.Array) -> tuple[list[list[int]], np.ndarray]:
+        """Ids of each distinct word, all of which are single pre-tokens, and the place of each given one among them."""
         if len(self.kept) > KEPT_WORDS:
             self.kept = {}
-        kept, out, rest = self.kept, [], []
-        for i, word in enumerate(words):
-            if not (plain := PLAIN.fullmatch(word)):
-                rest.append(i)
-                out.append([])
-                continue
-            letters, mark = plain.groups()
-            letters = letters.lower()
-            if (ids := kept.get(letters)) is None:
-                pieces = self.whole.model.tokenize(letters.translate(self.shown))
-                ids = kept[letters] = [p.id for p in pieces]
-            out.append(ids + self.marks[mark] if mark else ids)
-        for i, e in zip(rest, self.whole.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            out[i] = e.ids
-        return out
+        kept, tokenize, shown, out = self.kept, self.whole.model.tokenize, self.shown, []
+        coded = words.dictionary_encode()
+        for word in _strings(coded.dictionary):
+            if (ids := kept.get(word)) is None:
+                pieces = tokenize(word if word.isascii() else word.translate(shown)) if word else ()
+                ids = kept[word] = [p.id for p in pieces]
+            out.append(ids)
+        return out, coded.indices.to_numpy()
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and the number of each word's."""
+        parts = pc.extract_regex(words, pattern=PLAIN)
+        plain = parts.is_valid()
+        letters, of_letters = self._pre_tokens(pc.utf8_lower(pc.struct_field(parts, "letters").filter(plain)))
+        signs, of_signs = self._pre_tokens(pc.struct_field(parts, "signs").filter(plain))
+        plain = plain.to_numpy(zero_copy_only=False)
+        others = _strings(words.filter(pa.array(~plain)))
+        ids = [*letters, *signs, *(e.ids for e in self.whole.encode_batch(others, add_special_tokens=False)), []]
+        # every word has two parts; the second of the other words is the empty one at the end
+        place = np.full((len(words), 2), len(ids) - 1)
+        place[plain, 0], place[plain, 1] = of_letters, of_signs + len(letters)
+        place[~plain, 0] = np.arange(len(others)) + len(letters) + len(signs)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        return _gather(flat, sizes, place.ravel()), sizes[place].sum(1)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, ``end_id`` closing each text, and the offset of each text.
@@ -68,17 +78,25 @@ class WordEncoder:
         """
         split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        ids = self._words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for word in ids for x in word), np.uint32, int(sizes.sum()))
-        at = np.concatenate([[0], np.cumsum(sizes)])
+        flat, sizes = self._words(coded.dictionary)
         index = coded.indices.to_numpy()
         # word boundaries -> text boundaries, with one more id after each text
         done = np.concatenate([[0], np.cumsum(sizes[index])])
         bounds = split.offsets.to_numpy()
         bounds = done[bounds - bounds[0]]
-        taken = np.repeat(at[index] - done[:-1], sizes[index]) + np.arange(done[-1])
-        return np.insert(flat[taken], bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return np.insert(_gather(flat, sizes, index), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    # several times faster than to_pylist
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The ids of the words at ``index``, end to end, from those of all words."""
+    first, taken = np.cumsum(sizes) - sizes, sizes[index]
+    start = np.cumsum(taken) - taken
+    return flat[np.repeat(first[index] - start, taken) + np.arange(int(taken.sum()))]
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES):

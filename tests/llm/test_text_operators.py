@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tally.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, sharding, token_files
+from tally.llm.tokens import WordEncoder
 from tally.session import new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -132,6 +136,15 @@ def test_token_files_round_trip(docs, spark, vocabulary):
     assert sorted(map(tuple, token_files.read_digests(files).collect())) == want
 
 
+def test_words_get_the_ids_of_whole_texts(vocabulary):
+    some, whole = random.Random(1), Tokenizer.from_file(vocabulary)
+    letters = "abcXYZéÉÀßÿþ" * 6 + string.punctuation + "09 \t\n\u0301\u00a0ªµºİ中" * 2
+    texts = [None, "", *("".join(some.choices(letters, k=some.randint(0, 60))) for _ in range(3000))]
+    ids, at = WordEncoder(vocabulary).encode(pa.array(texts), 2)
+    want = whole.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids + [2] for e in want]
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     lengths = token_files.code_lengths(counts, 5)
