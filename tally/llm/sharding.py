@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tally.llm.store import written
 
-#: Rows of a range partition; sets how many partitions the table is dealt into.
+#: Rows and bytes of a range partition; they set how many partitions the table is dealt into.
 PARTITION_ROWS = 1_000_000
+PARTITION_BYTES = 256 << 20
 
 
 def shard_by_bytes(rows: DataFrame, id_col: str, size_col: str, shards: int) -> DataFrame:
@@ -30,7 +31,8 @@ def shard_by_bytes(rows: DataFrame, id_col: str, size_col: str, shards: int) ->
     whole = rows.select(F.struct("*").alias("whole"), F.col(id_col).alias("id"), F.col(size_col).cast("long").alias("size"))
     # Written first: range partitioning reads its input twice, and ties need a fixed order.
     placed = written(whole.withColumn("place", F.monotonically_increasing_id()), "shard-rows")
-    parts = max(placed.sparkSession.sparkContext.defaultParallelism, placed.count() // PARTITION_ROWS + 1)
+    count, size = placed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    parts = max(placed.sparkSession.sparkContext.defaultParallelism, count // PARTITION_ROWS + 1, size // PARTITION_BYTES + 1)
     ranged = written(
         placed.repartitionByRange(parts, "id", "place").withColumn("part", F.spark_partition_id()),
         "shard-ranges",
@@ -54,7 +56,8 @@ def shard_by_bytes(rows: DataFrame, id_col: str, size_col: str, shards: int) ->
         .withColumn("row", F.col("row") + F.col("base_rows"))
         .withColumn(
             "shard",
-            F.expr(f"int((2 * (before + base_bytes) + size) * {shards} div (2 * all_bytes))"),
+            # decimal, as bytes times shards can exceed 64 bits
+            F.expr(f"int(cast(2 * (before + base_bytes) + size as decimal(20)) * {shards} div (2 * all_bytes))"),
         )
     )
     first = line.groupBy("shard").agg(F.min("row").alias("first_row"))
