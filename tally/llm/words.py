@@ -17,10 +17,8 @@ SHINGLE_WORDS = 5
 #: Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
 RUN_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _ORDER = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = np.ones((2, 1), np.uint64)
+_places = np.zeros(0, np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,14 +28,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(n: int) -> np.ndarray:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    global _powers
-    if _powers.shape[1] < n:
-        steps = np.array([[_BASE], [_INVERSE]], np.uint64).repeat(n, axis=1)
-        steps[:, 0] = 1
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers
+def _place_table(n: int) -> np.ndarray:
+    """An unrelated factor for each place in a word."""
+    global _places
+    if len(_places) < n:
+        _places = mix(np.arange(1, 2 * n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return _places
 
 
 def byte_runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -69,14 +65,19 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word, whatever its place in the text."""
+    """A 64-bit hash of each lower-cased word, whatever its place in the text.
+
+    Each byte counts times a factor of its place in the word. Powers of one base would
+    not do: some pairs of regular words have the same sum for every base.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _power_table(len(data) + 1)
-    lower = data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    letters = data[place + np.repeat(starts, sizes)]
+    letters = letters + np.where((letters >= 65) & (letters <= 90), np.uint8(32), np.uint8(0))
+    return mix(np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * _place_table(int(sizes.max()))[place], first))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

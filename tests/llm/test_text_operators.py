@@ -99,6 +99,20 @@ def test_large_buckets_lose_no_link(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == want
 
 
+def test_regular_words_are_told_apart(spark):
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = spark.createDataFrame([(1, one), (2, other), (3, one.upper())], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+
+
+def test_many_shards_of_many_bytes(spark):
+    rows = spark.range(1000).withColumn("size", F.lit(10**11))
+    got = {r.id: r.shard for r in sharding.shard_by_bytes(rows, "id", "size", 100_000).collect()}
+    assert got == {i: i * 100 + 50 for i in range(1000)}
+
+
 def test_shards_are_contiguous_and_even(docs):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     rows = docs.select("doc_id", size.alias("size"), F.lit("x").alias("slot"))
