@@ -3,11 +3,12 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are first found
 by strict patterns. They are the seeds of a bootstrap:
 
-1. the words around the seeds are lexical patterns ("reach me at _", "call _ or");
+1. the words around known identifiers are lexical patterns ("reach me at _", "call _ or");
 2. each pattern is scored by the share of known identifiers among everything that
    looks like an identifier in its place;
 3. identifier-like strings that fail the strict forms take the score of their best
-   pattern, and count as known, by that score, when the patterns are scored again;
+   pattern. In the next round those with a high score are known identifiers, which
+   bring patterns of their own, and the others count by their score;
 4. what scores high enough at the end is added as spans of the pattern's kind.
 
 All of it is DataFrame work. Texts are read once; from then on only the mentions
@@ -43,6 +44,8 @@ MIN_SUPPORT = 3
 MIN_SCORE = 0.7
 #: Characters on either side in which context words are looked for.
 CONTEXT_CHARS = 48
+#: Matches that are put in place at a time.
+RUN = 256
 
 _MENTION = "struct<start:bigint,kind:int,stop:bigint,value:string,before:string,after:string>"
 
@@ -54,6 +57,8 @@ def _mentions(text: Column, pattern: str, kind: int, needs: str) -> Column:
     without one are not searched.
     """
     # The gaps between matches give the offsets: split and extract_all match alike.
+    # An array that grows is copied at every step, so offsets are summed over short runs
+    # of matches first and then over the runs.
     found = F.struct(
         F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")
     )
@@ -71,18 +76,57 @@ def _mentions(text: Column, pattern: str, kind: int, needs: str) -> Column:
         )
         return F.struct(stop.cast("long").alias("at"), F.concat(seen["out"], F.array(mention)).alias("out"))
 
-    def placed(x: Column) -> Column:
-        n = F.size(x["hits"])
+    def run_of(x: Column, first: Column) -> Column:
+        n = F.least(F.lit(RUN), F.size(x["hits"]) - first + 1)
         rows = F.arrays_zip(
-            F.slice(x["gaps"], F.lit(1), n).alias("gap"), x["hits"].alias("hit"), F.slice(x["gaps"], F.lit(2), n).alias("next")
+            F.slice(x["gaps"], first, n).alias("gap"),
+            F.slice(x["hits"], first, n).alias("hit"),
+            F.slice(x["gaps"], first + 1, n).alias("next"),
         )
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_MENTION}>").alias("out"))
-        return F.aggregate(rows, start, step, lambda s: s["out"])
+        start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("out"))
+        return F.aggregate(rows, start, step)
+
+    def runs(x: Column) -> Column:
+        last = F.greatest(F.size(x["hits"]), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(RUN)), lambda first: run_of(x, first))
+
+    def join(seen: Column, run: Column) -> Column:
+        moved = F.struct(seen["at"].alias("by"), run["out"].alias("out"))
+        return F.struct((seen["at"] + run["at"]).alias("at"), F.concat(seen["runs"], F.array(moved)).alias("runs"))
+
+    def shifted(run: Column) -> Column:
+        def shift(m: Column) -> Column:
+            return m.withField("start", m["start"] + run["by"]).withField("stop", m["stop"] + run["by"])
+
+        return F.transform(run["out"], shift)
+
+    def placed(x: Column) -> Column:
+        no_runs = F.array().cast(f"array<struct<by:bigint,out:array<{_MENTION}>>>")
+        start = F.struct(F.lit(0).cast("long").alias("at"), no_runs.alias("runs"))
+        return F.aggregate(runs(x), start, join, lambda s: F.flatten(F.transform(s["runs"], shifted)))
 
     none = F.array().cast(f"array<{_MENTION}>")
     return F.when(text.rlike(needs), F.transform(F.array(found), placed)[0]).otherwise(none)
 
 
+def _meets(x: Column, spans: Column) -> Column:
+    """Whether ``x`` overlaps one of ``spans``, which are in order and apart from each other."""
+
+    # Halving finds how many spans start before x ends; only the last of them can reach into x.
+    def halve(seen: Column, _: Column) -> Column:
+        middle = F.floor((seen["low"] + seen["high"]) / 2).cast("int")
+        before = (seen["low"] < seen["high"]) & (F.get(spans, middle)["start"] < x["stop"])
+        return F.struct(
+            F.when(before, middle + 1).otherwise(seen["low"]).alias("low"),
+            F.when(before, seen["high"]).otherwise(middle).alias("high"),
+        )
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+    start = F.struct(F.lit(0).alias("low"), F.size(spans).alias("high"))
+    last = F.aggregate(steps, start, halve, lambda s: F.when(s["low"] > 0, F.get(spans, s["low"] - 1)["stop"]))
+    return (F.size(spans) > 0) & F.coalesce(last > x["start"], F.lit(False))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -139,18 +183,24 @@ def _bootstrap(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds ``(pattern, value, kind)``; kind is null where unknown.
     """
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-    seeds = seeds.where(F.col("seeds") >= MIN_SUPPORT)
+    edges = written(edges, "identifier-contexts")
     everything = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"))
+    everything = written(everything.where(F.col("values") >= MIN_SUPPORT), "identifier-patterns")
+    seeds = edges.where("kind is not null").select("pattern", "kind", F.lit(1.0).alias("score"))
     unknown = edges.where("kind is null").select("pattern", "value")
-    # candidate links: a pattern that has seeds of a kind, and an unknown string that fits that kind
-    links = unknown.join(seeds.join(everything, "pattern"), "pattern").where(_fits(F.col("value"), F.col("kind")))
-    links = written(links, "identifier-links")
-    gained = links.select("pattern", "kind").distinct().withColumn("gain", F.lit(0.0))
+    known = seeds
     for _ in range(ROUNDS):
-        confidence = (F.col("seeds") + F.col("gain")) / (F.col("values") + 1)
-        scores = links.join(gained, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max(confidence).alias("score"))
-        gained = links.join(scores, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("score").alias("gain"))
+        firm = F.col("score") >= MIN_SCORE
+        patterns = (
+            known.groupBy("pattern", "kind")
+            .agg(F.count_if(firm).alias("support"), F.sum(F.when(firm, 1.0).otherwise(F.col("score"))).alias("gain"))
+            .where(F.col("support") >= MIN_SUPPORT)
+            .join(everything, "pattern")
+            .select("pattern", "kind", (F.col("gain") / (F.col("values") + 1)).alias("confidence"))
+        )
+        scores = unknown.join(patterns, "pattern").where(_fits(F.col("value"), F.col("kind")))
+        scores = written(scores.groupBy("value", "kind").agg(F.max("confidence").alias("score")), "identifier-scores")
+        known = seeds.unionByName(unknown.join(scores, "value").select("pattern", "kind", "score"))
     best = scores.where(F.col("score") >= MIN_SCORE).groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
     return best.select("value", "best.kind", "best.score")
 
@@ -165,19 +215,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id are handled each on its own. Other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    strict = [_strict(text, i) for i in range(len(KINDS))]
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.monotonically_increasing_id().alias("row"),
-        F.array_sort(F.concat(*strict)).alias("base"),
+        *[_strict(text, i).alias(kind) for i, kind in enumerate(KINDS)],
         _mentions(text, LOOSE, -1, "[0-9@]").alias("loose"),
     )
     rows = written(rows, "identifier-mentions")
-    apart = F.filter(
-        F.col("loose"),
-        lambda x: ~F.exists(F.col("base"), lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"])),
-    )
-    known = rows.select(F.explode("base").alias("m")).select(F.col("m"), F.col("m.kind").alias("kind"))
+    apart = F.col("loose")
+    for kind in KINDS:
+        apart = F.filter(apart, lambda x: ~_meets(x, F.col(kind)))
+    known = rows.select(F.explode(F.concat(*KINDS)).alias("m")).select(F.col("m"), F.col("m.kind").alias("kind"))
     loose = rows.select("row", F.explode(apart).alias("m"))
     edges = (
         known.unionByName(loose.select("m", F.lit(None).cast("int").alias("kind")))
@@ -190,10 +238,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("m.start", "kind", "m.stop"))).alias("found"))
     )
-    bare = F.transform("base", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["stop"].alias("stop")))
+    bare = F.transform(
+        F.concat(*KINDS), lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["stop"].alias("stop"))
+    )
     none = F.array().cast("array<struct<start:bigint,kind:int,stop:bigint>>")
     return rows.join(found, "row", "left").select(
-        F.col("id").alias(id_col), bare.alias("base"), F.coalesce("found", none).alias("found")
+        F.col("id").alias(id_col), F.array_sort(bare).alias("base"), F.coalesce("found", none).alias("found")
     )
 
 
