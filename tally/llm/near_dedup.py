@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.store import written
@@ -172,15 +172,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _cells(rows: DataFrame) -> DataFrame:
     """Documents of the buckets where components still meet, dealt into cells ``(key, i, j)``.
 
-    A bucket has as many blocks as its size asks for, and a cell for every two of
-    them and for each alone.
+    A small bucket is one cell. In a larger one the component with most documents has
+    blocks of its own, which come first and meet only the blocks of the rest. So many
+    near copies that share a bucket with a few other documents are moved a few times,
+    not once for each of their blocks. The blocks of the rest meet each other and
+    themselves.
     """
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    stats = rows.groupBy("key").agg(blocks.alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
+
+    def blocks(docs: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    docs, shingles = F.col("docs"), F.col("shingles")
+    main_docs, main_shingles = F.col("main.docs"), F.col("main.shingles")
+    parts = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"))
+    stats = (
+        parts.groupBy("key")
+        .agg(
+            F.max(F.struct("docs", "shingles", "component")).alias("main"),
+            F.sum("docs").alias("docs"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .where(docs > main_docs)
+        .select(
+            "key",
+            F.col("main.component").alias("main"),
+            (blocks(docs, shingles) == 1).alias("small"),
+            blocks(main_docs, main_shingles).alias("first"),
+            blocks(docs - main_docs, shingles - main_shingles).alias("rest"),
+        )
+    )
+    in_main = F.col("component") == F.col("main")
+    block = F.when(in_main, F.pmod(F.hash("id"), "first")).otherwise(F.col("first") + F.pmod(F.hash("id"), "rest"))
+    start = F.when(in_main, F.col("first")).otherwise(0)
+    others = F.sequence(start, F.col("first") + F.col("rest") - 1)
     return (
-        rows.join(stats.where("low < high").select("key", "blocks"), "key")
-        .withColumn("block", F.pmod(F.hash("id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.join(stats, "key")
+        .withColumn("block", F.when(F.col("small"), 0).otherwise(block))
+        .withColumn("other", F.explode(F.when(F.col("small"), F.array(F.lit(0))).otherwise(others)))
         .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "band", "id", "component", "n")
     )
 
