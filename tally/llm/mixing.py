@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tally.llm.store import written
 
-#: Tokens of a hashed range; only one range of each leaf is ever sorted.
+#: Tokens and documents of a hashed range; only one range of each leaf is ever sorted.
 RANGE_TOKENS = 1 << 22
+#: Characters of leaf names up to which the table of leaves is broadcast.
+BROADCAST_CHARS = 1 << 24
 
 
 def _fill(amount: float, children: dict[str, tuple[float, float]]) -> dict[str, float]:
@@ -88,19 +90,25 @@ def mix(
     slim = written(
         rows.select(leaf.alias("_leaf"), F.col(id_col).alias("id"), F.coalesce(tokens_col, F.lit(0)).cast("long").alias("n")), "mix-sizes"
     )
-    names = {r._leaf: r.n for r in slim.groupBy("_leaf").agg(F.sum("n").alias("n")).collect()}
-    available = {tuple(json.loads(k)): n for k, n in names.items()}
+    sizes = slim.groupBy("_leaf").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+    available = {tuple(json.loads(r._leaf)): r.n for r in sizes}
     amount = budget * sum(available.values()) if budget <= 1 else budget
     budgets = leaf_budgets(available, amount, weights or {}, max_epochs)
     plan = []
-    for name, n in names.items():
-        passes = min(max_epochs, int(budgets[tuple(json.loads(name))] // n)) if n else 1
-        plan.append((name, passes, float(budgets[tuple(json.loads(name))] - passes * n), n // RANGE_TOKENS + 1))
+    for name, n, count in sizes:
+        given = budgets[tuple(json.loads(name))]
+        passes = min(max_epochs, int(given // n)) if n else 1
+        plan.append((name, passes, float(given - passes * n), (n + count) // RANGE_TOKENS + 1))
     spark = rows.sparkSession
     leaves = spark.createDataFrame(plan, "_leaf string, _passes int, _rest double, _ranges long")
+    # A broadcast keeps documents where they are, however many of them one leaf has.
+    few = sum(len(r._leaf) for r in sizes) <= BROADCAST_CHARS
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
 
     place = _place(seed, F.col("_passes"))
-    placed = slim.join(leaves, "_leaf").where("_rest > 0").withColumn("place", place)
+    placed = slim.join(sent(leaves), "_leaf").where("_rest > 0").withColumn("place", place)
     placed = placed.withColumn("range", F.floor(F.col("place") * F.col("_ranges")))
     so_far = Window.partitionBy("_leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     ranges = placed.groupBy("_leaf", "range").agg(F.sum("n").alias("sum"))
@@ -116,7 +124,7 @@ def mix(
         )
     )
     whole = rows.select(F.struct("*").alias("whole"), F.col(id_col).alias("id"), leaf.alias("_leaf"))
-    chosen = whole.join(leaves.join(cuts, "_leaf", "left"), "_leaf")
+    chosen = whole.join(sent(leaves.join(cuts, "_leaf", "left")), "_leaf")
     passes = F.col("_passes") + F.coalesce(place <= F.col("_cut"), F.lit(False)).cast("int")
     epochs = F.explode(F.when(passes > 0, F.sequence(F.lit(0), passes - 1)))
     kept = [F.col("whole")[c].alias(c) for c in rows.columns if c != "epoch"]
