@@ -29,6 +29,8 @@ from tally.operators.graph import component_stars
 CELL_ROWS = 4096
 MOST_CELLS = 256
 BLOCK_ROWS = 2048
+#: Values of the vectors that a task copies into cells at a time.
+COPIED_VALUES = 1 << 22
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -42,6 +44,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 def _assign(reach: float, pivots: dict):
     names = ["id", "space", "copies", "vector", "cell", "home"]
+    between = {s: np.stack([np.linalg.norm(p - one, axis=1) for one in p]) for s, p in pivots.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,16 +57,18 @@ def _assign(reach: float, pivots: dict):
                     continue
                 near = _unit(_matrix(part.column(3))) @ pivots[s].T
                 home = near.argmax(1)
-                apart = np.linalg.norm(pivots[s][home][:, None, :] - pivots[s][None, :, :], axis=2)
                 # distance from the plane midway between the own pivot and each other one
                 edge = near[np.arange(len(home)), home][:, None] - near
-                cells = (edge <= (reach + 1e-9) * apart) & (np.arange(near.shape[1]) < home[:, None])
+                cells = (edge <= (reach + 1e-9) * between[s][home]) & (np.arange(near.shape[1]) < home[:, None])
                 cells[np.arange(len(home)), home] = True
-                row, cell = np.nonzero(cells)
-                out = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(cell, pa.int32()), pa.array(home[row] == cell)], names=names
-                )
+                rows, places = np.nonzero(cells)
+                step = max(1, COPIED_VALUES // pivots[s].shape[1])
+                for at in range(0, len(rows), step):
+                    row, cell = rows[at : at + step], places[at : at + step]
+                    out = part.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [*out.columns, pa.array(cell, pa.int32()), pa.array(home[row] == cell)], names=names
+                    )
 
     return run
 
@@ -109,7 +114,7 @@ def link_vectors(
     Vectors link when their labels are equal and their cosine is at least
     ``cosine``. Rows whose label or vector is null, or whose vector is empty, zero
     or holds a null, NaN or infinity, link with nothing, and so do vectors of
-    different lengths. Rows that repeat an id are vectors of their own. A row is
+    different lengths. Vectors that repeat an id share their links. A row is
     kept when its id is the least of its component. Other columns are not read.
     """
     rows = vectors.select(

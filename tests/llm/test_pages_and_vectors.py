@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tally.llm import vector_links, warc
+from tally.llm.files import arrow_uri
 from tally.session import new_work_dir
 
 
@@ -30,6 +32,26 @@ def test_archive_round_trip(spark):
     assert [bytes(r.payload) for r in one] == [b"x\r\n\r\nWARC/1.1"]
 
 
+def test_storage_names_are_those_arrow_knows():
+    given = ["s3a://bucket/a", "dbfs:/x/y", "hdfs://host/a", "file:/tmp/a", "gs://b/c"]
+    want = ["s3://bucket/a", "file:///dbfs/x/y", "hdfs://host/a", "file:/tmp/a", "gs://b/c"]
+    assert [arrow_uri(u) for u in given] == want
+
+
+def test_vectors_are_copied_into_cells_in_small_batches():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(10_000, 768))
+    flat = pa.ListArray.from_arrays(np.arange(0, x.size + 1, 768, dtype=np.int32), pa.array(x.ravel()))
+    ids = pa.array(np.arange(len(x)))
+    batch = pa.RecordBatch.from_arrays([ids, pa.array(["a"] * len(x)), ids, flat], names=["id", "space", "copies", "vector"])
+    run = vector_links._assign(0.37, {"a": vector_links._unit(rng.normal(size=(256, 768)))})
+    seen = 0
+    for out in run(iter([batch])):
+        assert len(out) * 768 <= vector_links.COPIED_VALUES
+        seen += sum(out.column(5).to_pylist())
+    assert seen == len(x)
+
+
 @pytest.mark.parametrize("cell, block", [(4096, 2048), (20, 7)])
 def test_vector_links(spark, monkeypatch, cell, block):
     monkeypatch.setattr(vector_links, "CELL_ROWS", cell)

@@ -99,6 +99,15 @@ def test_large_buckets_lose_no_link(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == want
 
 
+def test_near_copies_with_a_stranger_in_their_bucket_are_moved_once(spark):
+    rows = spark.range(100_000).selectExpr("1L as key", "0 as band", "id", "if(id = 7, 7L, 0L) as component", "50L as n")
+    cells = near_dedup._cells(rows)
+    assert cells.count() <= 101_000
+    assert cells.groupBy("key", "i", "j").agg(F.count("*").alias("n"), F.max(F.when(F.col("id") == 7, 1)).alias("met")).where(
+        f"met is null or n > {2 * near_dedup.BLOCK_DOCS}"
+    ).isEmpty()
+
+
 def test_regular_words_are_told_apart(spark):
     one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
     other = one.translate(str.maketrans("ab", "ba"))
@@ -209,6 +218,44 @@ def test_mixing_reaches_its_budgets(docs):
     assert out.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def test_mixing_agrees_with_a_plain_version(spark):
+    rows = [(i, [None, "a", "b"][i % 3], ["x", "y"][i % 2], [None, 0, 3, 8, 40][i % 5]) for i in range(600)]
+    rows += rows[:5]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, tokens int")
+    weights, budget = {("a",): 3.0, ("b", "x"): 2.0}, 9000
+    out = mixing.mix(table, ["lang", "source"], budget, weights, max_epochs=3, seed=4)
+    leaves = defaultdict(list)
+    for i, lang, source, n in rows:
+        leaves[lang or "", source].append((i, n or 0))
+    given = mixing.leaf_budgets({k: sum(n for _, n in v) for k, v in leaves.items()}, budget, weights, 3)
+    places = {
+        (r.id, r.epoch): r.place
+        for r in spark.range(600).crossJoin(spark.range(4).toDF("epoch"))
+        .select("id", "epoch", mixing._place(4, F.col("epoch")).alias("place")).collect()
+    }
+    got = defaultdict(list)
+    for r in out.collect():
+        got[r.lang or "", r.source].append((r.doc_id, r.epoch))
+    for leaf, docs in leaves.items():
+        total = sum(n for _, n in docs)
+        passes = min(3, int(given[leaf] // total))
+        want, spent, rest = [(i, e) for i, _ in docs for e in range(passes)], 0, given[leaf] - passes * total
+        for i, n in sorted(docs, key=lambda d: places[d[0], passes]):
+            if rest > 0 and spent + n / 2 <= rest:
+                want.append((i, passes))
+            spent += n
+        surplus = set(got[leaf]) ^ set(want)
+        assert len(surplus) <= 2, (leaf, surplus)
+        assert abs(sum(dict(docs)[i] for i, _ in got[leaf]) - given[leaf]) <= 40
+
+
+def test_mixing_does_not_move_documents_by_leaf(spark):
+    rows = spark.range(1000).selectExpr("id as doc_id", "'one' as source", "1 as tokens", "repeat('x', 99) as text")
+    plan = mixing.mix(rows, ["source"], 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "whole" in line]
+    assert "BroadcastHashJoin" in plan
+
+
 def test_personal_data_by_form(docs):
     forms = [
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -238,6 +285,28 @@ def test_personal_data_by_context(spark):
     assert not any(got.values())
 
 
+def test_identifiers_found_by_context_bring_new_patterns(spark):
+    # Addresses made up for the test.
+    rows = [(i, f"please write to user{i}@mail.example.com today") for i in range(20)]
+    rows += [(20 + i, f"please write to person{i}@host{i} today") for i in range(5)]
+    rows += [(30 + i, f"online my handle is person{i}@host{i} since {i}") for i in range(5)]
+    rows += [(40, "online my handle is newcomer@host9 since 9"), (41, "a score of x@y is rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: len(r.found) for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {i: int(20 <= i <= 40) for i, _ in rows}
+
+
+def test_personal_data_in_texts_with_very_many_matches(spark):
+    # Addresses made up for the test; those without a dot are no e-mail addresses by form.
+    n = 50_000
+    parts = [f"u{i}@h.org" if i % 2 else f"é{i}@h" for i in range(n)]
+    docs = spark.createDataFrame([(1, " ".join(parts)), (1, None), (None, "a@b.c")], "doc_id long, text string")
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
+    want = [(int(e) - len(p), 0, int(e)) for p, e in zip(parts, ends) if p.endswith(".org")]
+    got = personal_data.find_personal_data(docs).collect()
+    assert sorted([tuple(s) for s in r.base] for r in got) == [[], [(0, 0, 5)], want]
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{base}/labels.parquet")
