@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tally.queries import records
@@ -25,3 +26,37 @@ def test_listener_stream_counts_and_invalid_metric(spark, sf001, tmp_path):
     invalid = records.invalid_listen_records(spark, sf001).first()["invalid_records"]
     assert ST.invalid_records_seen([q]) == invalid
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
+
+
+def test_listener_state_is_kept_on_disk(spark, tmp_path):
+    src = str(tmp_path / "arrivals")
+    log = spark.createDataFrame([("1|7|0|0|0",), ("2|7|0|0|0",), ("1|7|0|0|1",), ("1|x",)], "line string")
+    log.write.parquet(src)
+    before = {k: spark.conf.get(k, None) for k in ST.DISK_STATE}
+    q = ST.unique_listeners_stream(ST.read_file_stream(spark, src, log.schema), str(tmp_path / "out"), str(tmp_path / "ck"))
+    ST.await_all(q)
+    assert all(any(k.startswith("rocksdb") for k in op["customMetrics"]) for op in q.lastProgress["stateOperators"])
+    assert {k: spark.conf.get(k, None) for k in ST.DISK_STATE} == before
+    assert [tuple(r) for r in ST.read_running_table(spark, str(tmp_path / "out"), ["track_id"]).collect()] == [(7, 2)]
+
+
+def test_waiting_has_no_limit_of_its_own():
+    class Query:
+        """Stands for a query that takes longer than any limit it is given."""
+
+        isActive = True
+
+        def awaitTermination(self, timeout=None):
+            self.isActive = timeout is not None
+
+        def stop(self):
+            self.isActive = False
+
+        def exception(self):
+            return None
+
+        name = id = "slow"
+
+    ST.await_all(Query())
+    with pytest.raises(TimeoutError):
+        ST.await_all(Query(), timeout_s=1)
