@@ -113,3 +113,23 @@ def test_sentiment_export_round_trips(spark, sf001):
     lines = [r["line"] for r in posts.hashtag_sentiment_kv_export(spark, sf001).collect()]
     got = {line.rsplit("\t", 1)[0]: float(line.rsplit("\t", 1)[1]) for line in lines}
     assert got == want
+
+
+def test_listener_merge_parses_each_line_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    rows = [(d, f"{u}|{u % 2}|0|0|0") for d in range(4) for u in range(d + 3)] + [(4, "not a record")]
+    log = spark.createDataFrame(rows, "day int, line string").select(
+        F.timestamp_micros(F.col("day") * F.lit(I.US_PER_DAY)).alias("received_at"),
+        counted.asNondeterministic()("line").alias("line"),
+    )
+    state = str(tmp_path / "once")
+    final = I.listeners_incremental_merge(spark, log, state, buckets=4)
+    assert sorted(map(tuple, final.collect())) == [(0, 3), (1, 3)]
+    assert parsed.value == len(rows)
+    assert len(I.MergeState(spark, f"{state}/counts").done()) == 5
