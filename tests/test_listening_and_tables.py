@@ -36,6 +36,14 @@ def test_most_similar_sets(spark, monkeypatch, block, few):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_pairs_of_sets_never_travel(spark):
+    rows = spark.createDataFrame([(s, m) for s in range(9) for m in range(s, 12)], "set int, member int")
+    pairs = overlap.shared_members(rows, 3)
+    above = plan_text(pairs).split("Generate")[0]
+    assert "HashAggregate" in above and "Exchange" not in above
+    assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in pairs.collect()}[7, 8] == 4
+
+
 def test_recommendations_follow_tastes(spark):
     """Held-out plays of listeners with tastes rank above a list of what is popular."""
     rnd = random.Random(5)
