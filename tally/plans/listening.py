@@ -14,6 +14,8 @@ from tally.session import work_root
 
 #: What a track's score has for taste when the user shows none for it.
 LEAST_TASTE = 0.05
+#: Up to so many tracks, their learned features go to every task; more are joined by a shuffle.
+SENT_TRACKS = 1_000_000
 
 
 def similar_tracks(log: DataFrame, k: int = 10) -> DataFrame:
@@ -55,18 +57,25 @@ def recommend_tracks(plays: DataFrame, k: int = 10, rank: int = 16, iterations:
     ).fit(counts)
 
     similar = most_similar(counts.select(F.col("track_id").alias("set"), F.col("user_id").alias("member")), k)
-    near = counts.join(similar.withColumnRenamed("set", "track_id"), "track_id").select("user_id", F.col("similar").alias("track_id"))
+    near = similar.groupBy(F.col("set").alias("track_id")).agg(F.collect_list("similar").alias("near"))
     listeners = counts.groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
     # a list of fixed length, whatever the number of tracks
-    top = listeners.orderBy(F.desc("listeners"), "track_id").limit(popular).agg(F.collect_list("track_id").alias("tracks"))
-    known = counts.select("user_id").distinct().join(F.broadcast(top)).select("user_id", F.explode("tracks").alias("track_id"))
-    candidates = near.union(known).distinct().join(counts, ["user_id", "track_id"], "left_anti")
+    top = listeners.orderBy(F.desc("listeners"), "track_id").limit(popular).agg(F.collect_list("track_id").alias("top"))
 
-    tracks = listeners.join(model.itemFactors.select(F.col("id").alias("track_id"), F.col("features").alias("track")), "track_id")
+    # A play travels to its user with the list of similar tracks. Candidates are made, scored and ranked where the user is.
+    plays_near = counts.select("user_id", "track_id").join(near, "track_id", "left").repartition("user_id")
+    per_user = plays_near.groupBy("user_id").agg(F.collect_list("track_id").alias("played"), F.flatten(F.collect_list("near")).alias("near"))
+    unplayed = F.array_except(F.concat("near", "top"), "played")
     users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("user"))
+    candidates = per_user.join(F.broadcast(top)).select("user_id", unplayed.alias("tracks")).join(users, "user_id")
+    candidates = candidates.select("user_id", "user", F.explode("tracks").alias("track_id"))
+
+    tracks = listeners.join(model.itemFactors.select(F.col("id").alias("track_id"), F.col("features").alias("track")), "track_id")
+    if model.itemFactors.count() <= SENT_TRACKS:
+        tracks = F.broadcast(tracks)
     products = F.zip_with("user", "track", lambda x, y: (x * y).cast("double"))
     taste = F.greatest(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
-    scored = candidates.join(tracks, "track_id").join(users, "user_id").select(
+    scored = candidates.join(tracks, "track_id").select(
         "user_id", "track_id", (F.col("listeners") * (taste + LEAST_TASTE)).alias("score")
     )
     best = top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("track_id")], k)

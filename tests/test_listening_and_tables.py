@@ -44,6 +44,19 @@ def test_pairs_of_sets_never_travel(spark):
     assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in pairs.collect()}[7, 8] == 4
 
 
+@pytest.mark.parametrize("sent", [1000, 0])
+def test_candidates_are_ranked_where_their_user_is(spark, monkeypatch, sent):
+    monkeypatch.setattr(listening, "SENT_TRACKS", sent)
+    plays = spark.createDataFrame([(u, (u * 7 + i * i) % 40) for u in range(30) for i in range(5)], "user_id int, track_id int")
+    out = listening.recommend_tracks(plays, k=4, rank=2, iterations=1, popular=20)
+    if sent:
+        above = plan_text(out).split("Generate explode(tracks")[0]
+        assert "Window" in above and "Exchange" not in above
+    got = out.collect()
+    assert len({(r.user_id, r.track_id) for r in got}) == len(got) == 30 * 4
+    assert not {(r.user_id, r.track_id) for r in got} & set(map(tuple, plays.collect()))
+
+
 def test_recommendations_follow_tastes(spark):
     """Held-out plays of listeners with tastes rank above a list of what is popular."""
     rnd = random.Random(5)
