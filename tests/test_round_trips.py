@@ -133,3 +133,41 @@ def test_listener_merge_parses_each_line_once(spark, tmp_path):
     assert sorted(map(tuple, final.collect())) == [(0, 3), (1, 3)]
     assert parsed.value == len(rows)
     assert len(I.MergeState(spark, f"{state}/counts").done()) == 5
+
+
+def _listens(spark, *rows):
+    """A listen log of ``(day, user, track)`` plays."""
+    return spark.createDataFrame([(d, f"{u}|{t}|0|0|0") for d, u, t in rows], "day int, line string").select(
+        F.timestamp_micros(F.col("day") * F.lit(I.US_PER_DAY)).alias("received_at"), "line"
+    )
+
+
+def test_listener_merge_compares_waiting_days_with_the_store_once(spark, tmp_path, monkeypatch):
+    frame, compared = type(spark.range(0)), []
+
+    def join(self, other, on=None, how=None, plain=frame.join):
+        compared.extend([how] if how == "left_anti" else [])
+        return plain(self, other, on, how)
+
+    monkeypatch.setattr(frame, "join", join)
+    state = str(tmp_path / "waiting")
+    log = _listens(spark, (0, 1, 7), (1, 1, 7), (1, 2, 7), (2, 2, 7), (2, 2, 8), (2, 2, 8))
+    final = I.listeners_incremental_merge(spark, log, state, buckets=4)
+    assert sorted(map(tuple, final.collect())) == [(7, 2), (8, 1)]
+    assert compared == ["left_anti"]
+    # every day's counts are published, and a pair belongs to the first day that had it
+    published = [sorted(map(tuple, spark.read.parquet(r["path"]).collect())) for r in I.MergeState(spark, f"{state}/counts")._ledger()]
+    assert published == [[(7, 1)], [(7, 2)], [(7, 2), (8, 1)]]
+    pairs = spark.table(I._pair_table(spark, f"{state}/pairs", 4))
+    assert sorted(map(tuple, pairs.collect())) == [(7, 1, "1970-01-01"), (7, 2, "1970-01-02"), (8, 2, "1970-01-03")]
+
+
+def test_listener_merge_completes_a_day_stored_in_part(spark, tmp_path):
+    state = str(tmp_path / "in_part")
+    table = I._pair_table(spark, f"{state}/pairs", 4)
+    part = spark.createDataFrame([(7, 1, "1970-01-01")], "track_id int, user_id int, batch string")
+    part.write.mode("append").partitionBy("batch").bucketBy(4, "track_id", "user_id").saveAsTable(table)
+    log = _listens(spark, (0, 1, 7), (0, 2, 7), (1, 2, 7))
+    final = I.listeners_incremental_merge(spark, log, state, buckets=4)
+    assert list(map(tuple, final.collect())) == [(7, 2)]
+    assert spark.table(table).count() == 2
